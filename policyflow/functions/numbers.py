@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from policyflow.functions.text import trim_space
 
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-_SPECIAL = r"(?i)[+-]?(nan|inf|infinity)"
 _DIGITS_US = r"\d(_?\d)*"
 _PY_FLOAT = (r"[+-]?((" + _DIGITS_US + r")(\.(" + _DIGITS_US + r")?)?|\.(" + _DIGITS_US + r"))"
              r"([eE][+-]?" + _DIGITS_US + r")?")
@@ -30,12 +29,19 @@ def parse_id_csv(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast("int"))
 
 
+def _special_value(t: Column) -> Column:
+    """NaN or a signed infinity for nan/inf/infinity text in any case and sign."""
+    low = F.lower(t)
+    return (F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
+            .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+            .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf"))))
+
+
 def parse_amount(c: Column) -> Column:
     """Double where the trimmed text is a decimal or scientific number, or
     nan, inf or infinity in any case and sign; NULL otherwise."""
     t = trim_space(c)
-    ok = t.rlike("^" + _DECIMAL + "$") | t.rlike("^" + _SPECIAL + "$")
-    return F.when(ok, t.try_cast("double"))
+    return F.when(t.rlike("^" + _DECIMAL + "$"), t.try_cast("double")).otherwise(_special_value(t))
 
 
 def parse_amount_csv(c: Column) -> Column:
@@ -52,8 +58,8 @@ def parse_number_or_zero(c: Column) -> Column:
     or nan/inf/infinity in any case and sign gives its value; NULL, blank and
     anything else give 0.0. Never NULL."""
     t = trim_space(c)
-    ok = t.rlike("^" + _PY_FLOAT + "$") | t.rlike("^" + _SPECIAL + "$")
-    value = F.when(ok, F.regexp_replace(t, "_", "").try_cast("double"))
+    value = (F.when(t.rlike("^" + _PY_FLOAT + "$"), F.regexp_replace(t, "_", "").try_cast("double"))
+             .otherwise(_special_value(t)))
     return F.coalesce(value, F.lit(0.0))
 
 

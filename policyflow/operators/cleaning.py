@@ -101,3 +101,84 @@ def clean_advanced(df: DataFrame) -> DataFrame:
         "Trimestre": calendar_quarter(reg),
     }
     return df.select([v.alias(k) for k, v in cleaned.items()])
+
+
+# ----- the same profiles as DuckDB SQL over a view named policy_income ------------------------
+# Used as an independent statement of each profile when checking results.
+
+def _duck_trim(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _duck_id(c: str) -> str:
+    t = _duck_trim(c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def _duck_amount(c: str) -> str:
+    t = _duck_trim(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN 'nan'::DOUBLE "
+            f"WHEN regexp_full_match(lower({t}), '-inf(inity)?') THEN '-inf'::DOUBLE "
+            f"WHEN regexp_full_match(lower({t}), '[+]?inf(inity)?') THEN 'inf'::DOUBLE END")
+
+
+def _duck_date(c: str, pattern: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN try_strptime({c}, '%d/%m/%Y')::DATE END"
+
+
+def _duck_fill_zero(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
+
+
+def _duck_round2(c: str) -> str:
+    return (f"CASE WHEN isnan({c}) OR isinf({c}) THEN {c} "
+            f"ELSE round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END")
+
+
+_DUCK_TYPED = f"""
+SELECT {_duck_id('ID_Ingreso')} AS ID_Ingreso, Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
+       Fecha_Expedicion_Poliza, Nombre_Asesor_Comercial, Nombre_Cliente,
+       {_duck_amount('Valor_Prima_Neta')} AS Valor_Prima_Neta,
+       {_duck_amount('Valor_Gastos')} AS Valor_Gastos,
+       {_duck_amount('Monto_Poliza')} AS Monto_Poliza, Metodo_Pago
+FROM policy_income"""
+
+CLEAN_BASIC_SQL = f"""
+WITH typed AS ({_DUCK_TYPED}),
+dated AS (
+  SELECT *, {_duck_date('Fecha_Registro', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS reg
+  FROM typed
+)
+SELECT ID_Ingreso, reg AS Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
+       {_duck_date('Fecha_Expedicion_Poliza', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS Fecha_Expedicion_Poliza,
+       Nombre_Asesor_Comercial,
+       replace(replace(Nombre_Cliente, 'Ãƒâ€˜', 'Ñ'), chr(195) || chr(131) || chr(226) || chr(128) || chr(152), 'Ñ')
+         AS Nombre_Cliente,
+       {_duck_fill_zero('Valor_Prima_Neta')} AS Valor_Prima_Neta,
+       {_duck_fill_zero('Valor_Gastos')} AS Valor_Gastos,
+       CASE WHEN Monto_Poliza = 0 THEN NULL ELSE Monto_Poliza END AS Monto_Poliza,
+       CASE WHEN contains(Metodo_Pago, 'CREDITO') THEN 'TARJETA_CREDITO' ELSE Metodo_Pago END AS Metodo_Pago,
+       strftime(reg, '%Y-%m') AS AnioMes_Registro
+FROM dated"""
+
+CLEAN_ADVANCED_SQL = f"""
+WITH typed AS ({_DUCK_TYPED}),
+dated AS (
+  SELECT *, {_duck_date('Fecha_Registro', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS reg,
+         {_duck_date('Fecha_Expedicion_Poliza', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS iss,
+         {_duck_round2('Monto_Poliza')} AS monto
+  FROM typed
+)
+SELECT ID_Ingreso, reg AS Fecha_Registro,
+       regexp_replace(Nombre_Aseguradora, '[^\\x00-\\x7FñÑáéíóúÁÉÍÓÚ]', '', 'g') AS Nombre_Aseguradora,
+       Numero_Poliza, iss AS Fecha_Expedicion_Poliza, Nombre_Asesor_Comercial,
+       regexp_replace(Nombre_Cliente, '[^\\x00-\\x7FñÑáéíóúÁÉÍÓÚ]', '', 'g') AS Nombre_Cliente,
+       {_duck_fill_zero('Valor_Prima_Neta')} AS Valor_Prima_Neta,
+       {_duck_fill_zero('Valor_Gastos')} AS Valor_Gastos,
+       CASE WHEN monto = 0 THEN NULL ELSE monto END AS Monto_Poliza,
+       coalesce(Metodo_Pago, 'NO_ESPECIFICADO') AS Metodo_Pago,
+       CAST(date_diff('day', iss, reg) AS INTEGER) AS Dias_Entre_Expedicion_Registro,
+       CAST(quarter(reg) AS INTEGER) AS Trimestre
+FROM dated"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyflow.operators.cleaning import CLEAN_ADVANCED_SQL, CLEAN_BASIC_SQL
 from policyflow.operators.ranking import top_k, top_k_per_group
 from policyflow.schemas import AMOUNT_COLUMNS
 
@@ -342,3 +343,158 @@ def amount_statistics(events: DataFrame) -> DataFrame:
         F.round(F.min(m), 2).alias("Minimo"),
         F.round(F.max(m), 2).alias("Maximo"),
     )
+
+
+# ----- the same reports as DuckDB SQL over views named by table -------------------------------
+# Independent statements of what each report returns, used to check results.
+
+_ADV = f"WITH clean AS ({CLEAN_ADVANCED_SQL}) "
+_BASIC = f"WITH clean AS ({CLEAN_BASIC_SQL}) "
+_YM = "CAST(year(Fecha_Registro) AS INTEGER) AS Anio, CAST(month(Fecha_Registro) AS INTEGER) AS Mes"
+
+POLICIES_BY_INSURER_SQL = _BASIC + """
+SELECT Nombre_Aseguradora, count(*) AS count FROM clean GROUP BY 1
+ORDER BY count DESC, Nombre_Aseguradora ASC NULLS FIRST"""
+
+AMOUNT_BY_PAYMENT_METHOD_SQL = _BASIC + """
+SELECT Metodo_Pago, sum(Monto_Poliza) AS Monto_Total FROM clean GROUP BY 1"""
+
+POLICIES_BY_MONTH_SQL = _BASIC + """
+SELECT AnioMes_Registro, count(*) AS count FROM clean GROUP BY 1 ORDER BY 1 ASC NULLS FIRST"""
+
+MONTHLY_SUMMARY_SQL = _ADV + f"""
+SELECT {_YM}, count(*) AS Total_Polizas, sum(Monto_Poliza) AS Monto_Total,
+       sum(Monto_Poliza) / count(Monto_Poliza) AS Promedio_Monto
+FROM clean GROUP BY ALL ORDER BY Anio ASC NULLS FIRST, Mes ASC NULLS FIRST"""
+
+TOP_CLIENTS_SQL = _ADV + """
+SELECT Nombre_Cliente, sum(Monto_Poliza) AS Monto_Total FROM clean GROUP BY 1
+ORDER BY Monto_Total DESC NULLS LAST, Nombre_Cliente ASC NULLS FIRST LIMIT 10"""
+
+PAYMENT_METHOD_SHARE_SQL = _ADV + """
+SELECT Metodo_Pago, count(*) AS Cantidad, sum(Monto_Poliza) AS Monto_Total,
+       round(CAST(count(*) * 100.0 / (SELECT count(*) FROM clean) AS DECIMAL(38, 10)), 2)::DOUBLE AS Porcentaje
+FROM clean GROUP BY 1"""
+
+INSURER_MONTHLY_SUMMARY_SQL = _ADV + f"""
+SELECT Nombre_Aseguradora, {_YM}, count(*) AS Total_Polizas, sum(Monto_Poliza) AS Monto_Total,
+       sum(Monto_Poliza) / count(Monto_Poliza) AS Promedio_Monto
+FROM clean GROUP BY ALL"""
+
+ADVISOR_MONTHLY_ACTIVITY_SQL = _ADV + f"""
+SELECT Nombre_Asesor_Comercial, {_YM}, count(*) AS Cantidad_Polizas, sum(Monto_Poliza) AS Monto_Total
+FROM clean GROUP BY ALL"""
+
+ADVISOR_INSURER_AMOUNTS_SQL = _ADV + """
+SELECT Nombre_Asesor_Comercial, Nombre_Aseguradora, count(*) AS Cantidad_Polizas,
+       sum(Monto_Poliza) AS Monto_Total
+FROM clean GROUP BY ALL"""
+
+PAYMENT_METHOD_BY_MONTH_SQL = _ADV + f"""
+SELECT {_YM}, Metodo_Pago, count(*) AS Cantidad, sum(Monto_Poliza) AS Monto_Total
+FROM clean GROUP BY ALL"""
+
+QUARTERLY_SUMMARY_BY_YEAR_SQL = _ADV + """
+SELECT CAST(year(Fecha_Registro) AS INTEGER) AS Anio, CAST(quarter(Fecha_Registro) AS INTEGER) AS Trimestre,
+       count(*) AS Total_Polizas, sum(Monto_Poliza) AS Monto_Total,
+       sum(Monto_Poliza) / count(Monto_Poliza) AS Promedio_Monto
+FROM clean GROUP BY ALL ORDER BY Anio ASC NULLS FIRST, Trimestre ASC NULLS FIRST"""
+
+MONTHLY_SUMMARY_ROLLUP_SQL = _ADV + f"""
+, ym AS (SELECT {_YM}, Monto_Poliza FROM clean)
+SELECT CASE grouping(Anio, Mes) WHEN 0 THEN 'mes' WHEN 1 THEN 'anio' ELSE 'total' END AS nivel,
+       Anio, Mes, count(*) AS Total_Polizas, sum(Monto_Poliza) AS Monto_Total
+FROM ym GROUP BY ROLLUP (Anio, Mes)"""
+
+INSURER_MONTH_PIVOT_SQL = _ADV + ", ym AS (SELECT Nombre_Aseguradora, " + _YM + """, Monto_Poliza
+  FROM clean WHERE Fecha_Registro IS NOT NULL)
+SELECT Nombre_Aseguradora, Anio, """ + ", ".join(
+    f"sum(CASE WHEN Mes = {m} THEN Monto_Poliza END) AS m{m:02d}" for m in range(1, 13)) + """
+FROM ym GROUP BY ALL"""
+
+RUNNING_MONTHLY_TOTAL_SQL = _ADV + f"""
+, m AS (SELECT {_YM}, sum(Monto_Poliza) AS Monto_Total FROM clean
+        WHERE Fecha_Registro IS NOT NULL GROUP BY ALL)
+SELECT Anio, Mes, Monto_Total,
+       sum(Monto_Total) OVER (PARTITION BY Anio ORDER BY Mes ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS Monto_Acumulado
+FROM m ORDER BY Anio, Mes"""
+
+MONTH_OVER_MONTH_CHANGE_BY_INSURER_SQL = _ADV + f"""
+, m AS (SELECT Nombre_Aseguradora, {_YM}, sum(Monto_Poliza) AS Monto_Total FROM clean
+        WHERE Fecha_Registro IS NOT NULL GROUP BY ALL)
+SELECT a.Nombre_Aseguradora, a.Anio, a.Mes, a.Monto_Total, b.Monto_Total AS Monto_Anterior,
+       a.Monto_Total - b.Monto_Total AS Variacion
+FROM m a LEFT JOIN m b
+  ON a.Nombre_Aseguradora IS NOT DISTINCT FROM b.Nombre_Aseguradora
+ AND b.Anio * 12 + b.Mes = a.Anio * 12 + a.Mes - 1"""
+
+INSURER_RANK_BY_MONTH_SQL = _ADV + f"""
+, m AS (SELECT {_YM}, Nombre_Aseguradora, sum(Monto_Poliza) AS Monto_Total FROM clean
+        WHERE Fecha_Registro IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY Anio, Mes ORDER BY Monto_Total DESC) AS INTEGER) AS Posicion
+      FROM m WHERE Monto_Total IS NOT NULL)
+SELECT Anio, Mes, Nombre_Aseguradora, Monto_Total, Posicion FROM r WHERE Posicion <= 3"""
+
+TOP_CLIENTS_PER_INSURER_SQL = _ADV + """
+, m AS (SELECT Nombre_Aseguradora, Nombre_Cliente, sum(Monto_Poliza) AS Monto_Total FROM clean GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY Nombre_Aseguradora
+        ORDER BY Monto_Total DESC NULLS LAST, Nombre_Cliente ASC NULLS FIRST) AS INTEGER) AS Posicion FROM m)
+SELECT * FROM r WHERE Posicion <= 5"""
+
+TOP_ADVISORS_BY_AMOUNT_SQL = _ADV + """
+SELECT Nombre_Asesor_Comercial, count(*) AS Cantidad_Polizas, sum(Monto_Poliza) AS Monto_Total
+FROM clean GROUP BY 1 ORDER BY Monto_Total DESC NULLS LAST, Nombre_Asesor_Comercial ASC NULLS FIRST LIMIT 10"""
+
+ISSUE_LAG_DISTRIBUTION_SQL = _ADV + """
+, b AS (SELECT CAST(floor(Dias_Entre_Expedicion_Registro / 30.0) AS INTEGER) AS Tramo FROM clean)
+SELECT Tramo, Tramo * 30 AS Desde, Tramo * 30 + 29 AS Hasta, count(*) AS Filas FROM b GROUP BY 1"""
+
+NEGATIVE_ISSUE_LAG_ENTRIES_SQL = _ADV + """
+SELECT ID_Ingreso, Numero_Poliza, Nombre_Aseguradora, Fecha_Registro, Fecha_Expedicion_Poliza,
+       Dias_Entre_Expedicion_Registro
+FROM clean WHERE Dias_Entre_Expedicion_Registro < 0"""
+
+ISSUE_LAG_BY_INSURER_SQL = _ADV + """
+SELECT Nombre_Aseguradora, count(Dias_Entre_Expedicion_Registro) AS Con_Desfase,
+       avg(Dias_Entre_Expedicion_Registro) AS Desfase_Promedio,
+       min(Dias_Entre_Expedicion_Registro) AS Desfase_Minimo, max(Dias_Entre_Expedicion_Registro) AS Desfase_Maximo,
+       count(*) FILTER (WHERE Dias_Entre_Expedicion_Registro < 0) AS Negativos
+FROM clean GROUP BY 1"""
+
+PREMIUM_EXPENSE_BY_INSURER_SQL = _ADV + """
+SELECT Nombre_Aseguradora, sum(Valor_Prima_Neta) AS Prima_Total, sum(Valor_Gastos) AS Gastos_Total,
+       CASE WHEN sum(Valor_Prima_Neta) <> 0 THEN sum(Valor_Gastos) / sum(Valor_Prima_Neta) END AS Proporcion_Gastos
+FROM clean GROUP BY 1"""
+
+CLIENT_POLICY_COUNTS_SQL = _ADV + """
+SELECT Nombre_Cliente, count(DISTINCT Numero_Poliza) AS Polizas, count(*) AS Ingresos,
+       sum(Monto_Poliza) AS Monto_Total
+FROM clean GROUP BY 1"""
+
+POLICY_INSTALLMENTS_SQL = _ADV + """
+SELECT Numero_Poliza, count(*) AS Ingresos, min(Fecha_Registro) AS Primera_Fecha,
+       max(Fecha_Registro) AS Ultima_Fecha, sum(Monto_Poliza) AS Monto_Total,
+       count(DISTINCT Nombre_Cliente) AS Clientes
+FROM clean WHERE Numero_Poliza IS NOT NULL GROUP BY 1"""
+
+POLICY_NUMBER_CONFLICTS_SQL = _ADV + """
+, p AS (SELECT Numero_Poliza,
+          list_sort(list_distinct(list(Nombre_Aseguradora) FILTER (WHERE Nombre_Aseguradora IS NOT NULL)))
+            AS Aseguradoras,
+          list_sort(list_distinct(list(Nombre_Cliente) FILTER (WHERE Nombre_Cliente IS NOT NULL))) AS Clientes,
+          count(*) AS Ingresos
+        FROM clean WHERE Numero_Poliza IS NOT NULL GROUP BY 1)
+SELECT Numero_Poliza, coalesce(Aseguradoras, []) AS Aseguradoras, coalesce(Clientes, []) AS Clientes, Ingresos
+FROM p WHERE len(coalesce(Aseguradoras, [])) > 1 OR len(coalesce(Clientes, [])) > 1"""
+
+INSURER_AMOUNT_SHARE_SQL = _ADV + """
+, g AS (SELECT Nombre_Aseguradora, count(*) AS Cantidad, sum(Monto_Poliza) AS Monto_Total FROM clean GROUP BY 1)
+SELECT Nombre_Aseguradora, Cantidad, Monto_Total,
+       round(CAST(CAST(Cantidad * 100.0 / (SELECT count(*) FROM clean) AS DOUBLE) AS VARCHAR)::DECIMAL(38, 10), 2)::DOUBLE
+         AS Pct_Filas,
+       CASE WHEN isnan(Monto_Total / (SELECT sum(Monto_Poliza) FROM clean) * 100)
+            THEN Monto_Total / (SELECT sum(Monto_Poliza) FROM clean) * 100
+            ELSE round(CAST(CAST(Monto_Total / (SELECT sum(Monto_Poliza) FROM clean) * 100 AS VARCHAR)
+                 AS DECIMAL(38, 10)), 2)::DOUBLE END AS Pct_Monto
+FROM g"""
