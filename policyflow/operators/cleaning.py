@@ -54,12 +54,10 @@ def type_policy_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def clean_basic(df: DataFrame) -> DataFrame:
-    """Basic profile over policy rows, typed or all text."""
-    if not _is_typed(df):
-        df = type_policy_columns(df)
+def basic_columns() -> dict[str, Column]:
+    """The basic profile as column expressions over typed policy columns."""
     reg = parse_date_flexible(F.col("Fecha_Registro"))
-    cleaned = {
+    return {
         "ID_Ingreso": F.col("ID_Ingreso"),
         "Fecha_Registro": reg,
         "Nombre_Aseguradora": F.col("Nombre_Aseguradora"),
@@ -73,19 +71,16 @@ def clean_basic(df: DataFrame) -> DataFrame:
         "Metodo_Pago": normalize_payment_method(F.col("Metodo_Pago")),
         "AnioMes_Registro": year_month_key(reg),
     }
-    return df.select([v.alias(k) for k, v in cleaned.items()])
 
 
-def clean_advanced(df: DataFrame) -> DataFrame:
-    """Advanced profile over policy rows, typed or all text.
+def advanced_columns() -> dict[str, Column]:
+    """The advanced profile as column expressions over typed policy columns.
 
     The amount is rounded before zeros become NULL, so 0.004 is unknown too.
     """
-    if not _is_typed(df):
-        df = type_policy_columns(df)
     reg = parse_date_padded(F.col("Fecha_Registro"))
     issued = parse_date_padded(F.col("Fecha_Expedicion_Poliza"))
-    cleaned = {
+    return {
         "ID_Ingreso": F.col("ID_Ingreso"),
         "Fecha_Registro": reg,
         "Nombre_Aseguradora": strip_foreign_chars(F.col("Nombre_Aseguradora")),
@@ -100,7 +95,21 @@ def clean_advanced(df: DataFrame) -> DataFrame:
         "Dias_Entre_Expedicion_Registro": issue_lag_days(reg, issued),
         "Trimestre": calendar_quarter(reg),
     }
-    return df.select([v.alias(k) for k, v in cleaned.items()])
+
+
+def clean_basic(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Basic profile over policy rows, typed or all text. ``keep`` names
+    extra input columns (such as export_id) carried through unchanged."""
+    if not _is_typed(df):
+        df = type_policy_columns(df)
+    return df.select([v.alias(k) for k, v in basic_columns().items()] + [F.col(c) for c in keep])
+
+
+def clean_advanced(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Advanced profile over policy rows, typed or all text."""
+    if not _is_typed(df):
+        df = type_policy_columns(df)
+    return df.select([v.alias(k) for k, v in advanced_columns().items()] + [F.col(c) for c in keep])
 
 
 # ----- the same profiles as DuckDB SQL over a view named policy_income ------------------------

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.functions.events import decode_event, decoded_fields, normalize_event
-from policyflow.operators import cleaning, reports
-from policyflow.sources import tables
+from policyflow.operators import cleaning, quality, reports, versions
+from policyflow.plans import batch_jobs
+from policyflow.schemas import SOURCE_COLUMNS
+from policyflow.session import fresh_work_dir
+from policyflow.sources import csv_scans, tables
+from policyflow.sources.topic import TopicConfig
 
 
 def _basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,3 +183,104 @@ def advisor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.amount_statistics(_events(spark, tables_dir))
+
+
+# ----- CSV export files -----------------------------------------------------------------------
+
+def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files read positionally into the eleven typed columns, backslash escaping."""
+    return csv_scans.scan_typed(tables.policy_export_lines(spark, tables_dir)).select(*SOURCE_COLUMNS)
+
+
+def csv_scan_doubled_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files read positionally, a doubled quote inside quotes being one quote."""
+    return csv_scans.scan_doubled_quotes(tables.policy_export_lines(spark, tables_dir)).select(*SOURCE_COLUMNS)
+
+
+def csv_scan_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files read as text bound by header name; quoted fields may span lines."""
+    return csv_scans.scan_by_header(tables.policy_export_lines(spark, tables_dir)).select(*SOURCE_COLUMNS)
+
+
+def export_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: records and the structural defects that make rows unreliable."""
+    return quality.export_file_validation(tables.policy_export_lines(spark, tables_dir),
+                                          tables.policy_exports(spark, tables_dir))
+
+
+def _export_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = csv_scans.scan_doubled_quotes(tables.policy_export_lines(spark, tables_dir))
+    cleaned = cleaning.clean_advanced(records, keep=("export_id", "line_no"))
+    return versions.with_export_info(cleaned, tables.policy_exports(spark, tables_dir))
+
+
+def upsert_exports_by_entry_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table: the latest exported version of each income entry."""
+    merged = versions.merge_exports(_export_versions(spark, tables_dir))
+    return merged.select(*SOURCE_COLUMNS, "export_id")
+
+
+def export_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of amount or payment method between consecutive exports of an entry."""
+    return versions.change_log(_export_versions(spark, tables_dir))
+
+
+# ----- data quality over policy_income --------------------------------------------------------
+
+def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_entries(tables.policy_income(spark, tables_dir))
+
+
+def conflicting_entry_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_entry_versions(tables.policy_income(spark, tables_dir))
+
+
+def insurer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.merged_spellings(tables.policy_income(spark, tables_dir), "Nombre_Aseguradora")
+
+
+def client_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.merged_spellings(tables.policy_income(spark, tables_dir), "Nombre_Cliente")
+
+
+def profile_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.profile_reconciliation(tables.policy_income(spark, tables_dir))
+
+
+def invalid_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_field_counts(tables.policy_income(spark, tables_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the valid and quarantined tables; returns the quarantined rows."""
+    out = fresh_work_dir(spark, "quarantine")
+    _, quarantined = batch_jobs.quarantine_job(tables.policy_income(spark, tables_dir), out)
+    return quarantined
+
+
+# ----- jobs -----------------------------------------------------------------------------------
+
+def basic_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic job over every export file; returns the written table."""
+    out = fresh_work_dir(spark, "basic-job")
+    return batch_jobs.basic_job(tables.policy_export_lines(spark, tables_dir), out)
+
+
+def advanced_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advanced job over every export file; returns the cached view's rows."""
+    out = fresh_work_dir(spark, "advanced-job")
+    return batch_jobs.advanced_job(tables.policy_export_lines(spark, tables_dir), out)
+
+
+def publish_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes every export record to an offline topic folder; returns them decoded."""
+    out = fresh_work_dir(spark, "publish-job")
+    topic = TopicConfig(transport="folder", path=f"{out}/topic")
+    return batch_jobs.publish_job(tables.policy_export_lines(spark, tables_dir), topic)
+
+
+def quarter_slice(spark: SparkSession, tables_dir: str, trimestre: int = 1) -> DataFrame:
+    """Advanced-cleaned rows of one quarter, read from the quarter-partitioned table."""
+    out = fresh_work_dir(spark, "by-quarter")
+    batch_jobs.write_by_quarter(_advanced(spark, tables_dir), f"{out}/por_trimestre")
+    return batch_jobs.read_quarter(spark, f"{out}/por_trimestre", trimestre)
