@@ -17,7 +17,8 @@ from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
 from policyflow.session import fresh_work_dir
 from policyflow.sources import csv_scans, tables
-from policyflow.sources.topic import TopicConfig
+from policyflow.sources.topic import TopicConfig, write_segments
+from policyflow.streaming import jobs as streams
 
 
 def _basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,3 +285,99 @@ def quarter_slice(spark: SparkSession, tables_dir: str, trimestre: int = 1) -> D
     out = fresh_work_dir(spark, "by-quarter")
     batch_jobs.write_by_quarter(_advanced(spark, tables_dir), f"{out}/por_trimestre")
     return batch_jobs.read_quarter(spark, f"{out}/por_trimestre", trimestre)
+
+
+# ----- streams over the topic -----------------------------------------------------------------
+# Offline, the topic is a folder of time-ordered segment files laid out from
+# policy_messages; each segment is one micro-batch.
+
+TOPIC_SEGMENTS = 8
+
+
+def _stage_topic(spark: SparkSession, tables_dir: str, work: str) -> TopicConfig:
+    return write_segments(tables.policy_messages(spark, tables_dir), f"{work}/topic", TOPIC_SEGMENTS)
+
+
+def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and message count of each non-empty micro-batch of the topic."""
+    work = fresh_work_dir(spark, "stream-batch-counts")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_batch_counts(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_batch_counts(spark, f"{work}/out")
+
+
+def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch counts over two runs: stopped after the first committed batch,
+    then restarted from the same checkpoint and output folder."""
+    work = fresh_work_dir(spark, "stream-restart")
+    topic = _stage_topic(spark, tables_dir, work)
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    streams.run_until_first_commit(
+        lambda: streams.run_batch_counts(spark, topic, out, checkpoint, wait=False))
+    streams.run_batch_counts(spark, topic, out, checkpoint)
+    return streams.read_batch_counts(spark, out)
+
+
+def stream_batch_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch payment, insurer, advisor and amount reports, in long form."""
+    work = fresh_work_dir(spark, "stream-batch-reports")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_batch_reports(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_batch_reports(spark, f"{work}/out")
+
+
+def stream_skip_failed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch reports with the skip policy: returns each batch's outcome."""
+    work = fresh_work_dir(spark, "stream-skip-failed")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_batch_reports(spark, topic, f"{work}/out", f"{work}/checkpoint", on_error="skip")
+    return spark.read.parquet(f"{work}/out/estado").select("batch_id", "Estado", "Error")
+
+
+def stream_events_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded event appended once to a Parquet table, read back."""
+    work = fresh_work_dir(spark, "stream-events-table")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_events_to_table(spark, topic, f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table")
+
+
+def stream_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that do not decode to a complete event, with the reason."""
+    work = fresh_work_dir(spark, "stream-quarantine")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_quarantine(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_quarantine(spark, f"{work}/out")
+
+
+def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decoded row per distinct message value: its earliest copy."""
+    work = fresh_work_dir(spark, "stream-dedupe")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_dedupe(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_dedupe(spark, f"{work}/out")
+
+
+def stream_cumulative_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-method counts over the whole topic."""
+    work = fresh_work_dir(spark, "stream-payment-counts")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_cumulative_payment_counts(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    latest = streams.read_latest(spark, f"{work}/out", ["Metodo_Pago"])
+    return latest.select("Metodo_Pago", "count")
+
+
+def stream_cumulative_insurer_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-insurer rows, total and mean amount over the whole topic."""
+    work = fresh_work_dir(spark, "stream-insurer-amounts")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_cumulative_insurer_amounts(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_cumulative_insurer_amounts(spark, f"{work}/out")
+
+
+def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and amount per hourly window of event time, late events dropped."""
+    work = fresh_work_dir(spark, "stream-windows")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_event_time_windows(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_latest(spark, f"{work}/out", ["Inicio", "Fin"]).orderBy("Inicio")
