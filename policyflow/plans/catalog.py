@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.functions.events import decode_event, decoded_fields, normalize_event
-from policyflow.operators import cleaning, quality, reports, versions
+from policyflow.operators import cleaning, estimates, graph, quality, reports, timing, versions
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
 from policyflow.session import fresh_work_dir
@@ -381,3 +381,38 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     topic = _stage_topic(spark, tables_dir, work)
     streams.run_event_time_windows(spark, topic, f"{work}/out", f"{work}/checkpoint")
     return streams.read_latest(spark, f"{work}/out", ["Inicio", "Fin"]).orderBy("Inicio")
+
+
+# ----- message timing -------------------------------------------------------------------------
+
+def late_messages(spark: SparkSession, tables_dir: str, umbral_minutos: float = 60) -> DataFrame:
+    """Messages that reached the topic more than the threshold after their event time."""
+    return timing.late_messages(tables.policy_messages(spark, tables_dir), umbral_minutos)
+
+
+def message_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: messages, malformed ones and delay behind event time."""
+    return timing.message_delay_by_hour(tables.policy_messages(spark, tables_dir))
+
+
+# ----- estimates, groups, forecasts -----------------------------------------------------------
+
+def approx_distinct_clients_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_clients_by_insurer(_advanced(spark, tables_dir))
+
+
+def amount_quantiles_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.amount_quantiles_by_insurer(_advanced(spark, tables_dir))
+
+
+def monthly_amount_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.monthly_amount_forecast(_advanced(spark, tables_dir))
+
+
+def policy_amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.policy_amount_anomalies(_advanced(spark, tables_dir))
+
+
+def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client name spellings grouped by shared policy numbers, chains included."""
+    return graph.client_identity_clusters(_advanced(spark, tables_dir))

@@ -55,8 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     missing setting is an error, since a machine-local folder is not shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = registered
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
