@@ -21,9 +21,14 @@ CARD_TOKEN = "CREDITO"
 CARD_LABEL = "TARJETA_CREDITO"
 
 
+# White space removed around ids and amounts: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_space(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def strip_foreign_chars(c: Column) -> Column:

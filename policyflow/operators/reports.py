@@ -60,19 +60,15 @@ def describe_columns(df: DataFrame) -> DataFrame:
                  F.stddev_samp(x).alias(f"stddev_{c}"), F.min(F.col(c)).alias(f"min_{c}"),
                  F.max(F.col(c)).alias(f"max_{c}")]
     stats = df.agg(*aggs)
+    # One aggregation pass; its single row is turned into five rows by stack.
     summaries = ["count", "mean", "stddev", "min", "max"]
-    rows = []
-    for s in summaries:
-        cols = [F.lit(s).alias("summary")]
-        for c in numeric:
-            cols.append(F.col(f"{s}_{c}").cast("double").alias(c))
-        for c in text:
-            cols.append(F.col(f"{s}_{c}").cast("string").alias(c))
-        rows.append(stats.select(cols))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    entries = []
+    for summary in summaries:
+        values = [f"CAST(`{summary}_{c}` AS DOUBLE)" for c in numeric]
+        values += [f"CAST(`{summary}_{c}` AS STRING)" for c in text]
+        entries.append(", ".join([f"'{summary}'"] + values))
+    out_cols = ", ".join(["summary"] + numeric + text)
+    return stats.selectExpr(f"stack({len(summaries)}, {', '.join(entries)}) AS ({out_cols})")
 
 
 def policies_by_insurer(df: DataFrame) -> DataFrame:
