@@ -28,9 +28,10 @@ def merge_exports(incoming: DataFrame, current: DataFrame | None = None) -> Data
     line_no. ``max_by`` is a plain aggregate: partial on the map side, no
     sort, and merging the same export twice changes nothing.
     """
-    rows = incoming.filter(F.col("ID_Ingreso").isNotNull())
+    kept = SOURCE_COLUMNS + VERSION_ORDER
+    rows = incoming.filter(F.col("ID_Ingreso").isNotNull()).select(*kept)
     if current is not None:
-        rows = rows.unionByName(current)
+        rows = rows.unionByName(current.select(*kept))
     payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS + VERSION_ORDER])
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     latest = rows.groupBy("ID_Ingreso").agg(F.max_by(payload, order).alias("v"))
