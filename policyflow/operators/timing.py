@@ -36,7 +36,9 @@ def message_delay_by_hour(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: messages, malformed ones, readable event times and delay."""
     timed = with_delay(messages)
     d = F.col("Retraso_Segundos")
-    return (timed.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("Hora")).agg(
+    # Whole UTC hours, whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600)
+    return (timed.groupBy(hour.alias("Hora")).agg(
         F.count(F.lit(1)).alias("Mensajes"),
         F.count(F.when(~F.col("es_objeto"), 1)).alias("Malformados"),
         F.count("hora_evento").alias("Con_Hora"),

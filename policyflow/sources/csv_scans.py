@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions import parse_amount_csv, parse_id_csv
+from policyflow.operators.joins import join_checked
 from policyflow.schemas import AMOUNT_COLUMNS, RAW_POLICY_SCHEMA, SOURCE_COLUMNS
 from policyflow.sources.exports import (
     assemble_records,
+    count_fields,
     decode_lines,
-    split_fields,
-    unquote,
+    file_headers,
+    parse_fields,
 )
 
 BACKSLASH_ESCAPE = {"escape": "\\"}
@@ -51,32 +53,27 @@ def scan_doubled_quotes(lines: DataFrame) -> DataFrame:
     return _positional_scan(lines, DOUBLED_QUOTE_ESCAPE)
 
 
-def header_records(lines: DataFrame) -> DataFrame:
-    """Latin-1 records of every file with their fields split, blank lines dropped,
-    and each file's header fields beside them."""
-    records = assemble_records(decode_lines(lines)).filter(~F.col("blank"))
-    records = records.withColumn("fields", split_fields(F.col("record")))
-    first = records.groupBy("export_id").agg(F.min("line_no").alias("__hdr"))
-    headers = (records.join(first, "export_id")
-               .filter(F.col("line_no") == F.col("__hdr"))
-               .select("export_id", F.col("line_no").alias("__hdr"),
-                       F.transform("fields", unquote).alias("header")))
-    return records.join(headers, "export_id").filter(F.col("line_no") > F.col("__hdr"))
-
-
 def scan_by_header(lines: DataFrame) -> DataFrame:
     """Every field as text, bound by exact header name per file.
 
     Quoted fields may span lines; a header column of another name is dropped
     and a source column the header lacks is NULL. Keeps export_id and line_no.
+    Each file's header comes from its first non-blank line; the headers (one
+    row per file) join the records through a size-checked broadcast.
     """
-    recs = header_records(lines)
+    decoded = decode_lines(lines)
+    headers = file_headers(decoded).persist()
+    width = headers.agg(F.max(count_fields(F.col("header_text")))).first()[0] or 1
+    headers = headers.withColumn("header", parse_fields(F.col("header_text"), width))
+    records = assemble_records(decoded).filter(~F.col("blank"))
+    body = join_checked(records, headers.select("export_id", "header_line", "header"), "export_id")
+    body = body.filter(F.col("line_no") > F.col("header_line")).withColumn(
+        "fields", parse_fields(F.col("record"), width))
     cols = [F.col("export_id"), F.col("line_no")]
     for c in SOURCE_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(c))
-        cols.append(F.when(pos > 0, unquote(F.try_element_at(F.col("fields"), pos.cast("int"))))
-                    .alias(c))
-    return recs.select(cols)
+        pos = F.array_position(F.col("header"), F.lit(c)).cast("int")
+        cols.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(c))
+    return body.select(cols)
 
 
-__all__ = ["scan_by_header", "scan_doubled_quotes", "scan_typed", "header_records"]
+__all__ = ["scan_by_header", "scan_doubled_quotes", "scan_typed"]

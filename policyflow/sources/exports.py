@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyflow.operators.joins import join_checked
+
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
 
@@ -59,18 +61,20 @@ def assemble_records(decoded: DataFrame) -> DataFrame:
     Returns (export_id, line_no, record, blank) where line_no is the record's
     first line and ``blank`` marks an empty line outside quotes.
     """
-    lines = decoded.withColumn("__odd", (_quote_count(F.col("raw")) % 2) == 1)
-    odd = lines.filter("__odd").select("export_id", "line_no")
+    odd = (decoded.filter((_quote_count(F.col("raw")) % 2) == 1)
+           .select("export_id", "line_no"))
     w = Window.partitionBy("export_id").orderBy("line_no")
     ranked = odd.withColumn("__k", F.row_number().over(w)).withColumn("__next", F.lead("line_no").over(w))
-    last_line = decoded.groupBy("export_id").agg(F.max("line_no").alias("__last"))
-    spans = (ranked.filter(F.col("__k") % 2 == 1)
-             .join(last_line, "export_id")
+    spans = ranked.filter(F.col("__k") % 2 == 1)
+    open_spans = spans.filter(F.col("__next").isNull()).select("export_id").distinct()
+    last_line = (decoded.join(open_spans, "export_id", "left_semi")
+                 .groupBy("export_id").agg(F.max("line_no").alias("__last")))
+    spans = (spans.join(last_line, "export_id", "left")
              .select("export_id", F.col("line_no").alias("__start"),
                      F.coalesce(F.col("__next"), F.col("__last")).alias("__end")))
     members = spans.select("export_id", "__start",
                            F.explode(F.sequence("__start", "__end")).alias("line_no"))
-    tagged = lines.join(members, ["export_id", "line_no"], "left")
+    tagged = join_checked(decoded, members, ["export_id", "line_no"], "left")
     single = (tagged.filter(F.col("__start").isNull())
               .select("export_id", "line_no", F.col("text").alias("record")))
     multi = (tagged.filter(F.col("__start").isNotNull())
@@ -83,17 +87,35 @@ def assemble_records(decoded: DataFrame) -> DataFrame:
     return single.unionByName(multi).withColumn("blank", F.col("record") == F.lit(""))
 
 
-# Split a record on commas that lie outside double quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def count_fields(record: Column) -> Column:
+    """Number of comma-separated fields of a CSV record: one more than the
+    commas left once quoted sections are removed (a linear-time regex)."""
+    bare = F.regexp_replace(record, '"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
+def parse_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as an array of text.
+
+    Spark's CSV parser does the work: double quotes, doubled quotes inside
+    them and line breaks inside them. A field present but empty is empty
+    text; a field past the end of a short record is NULL.
+    """
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(record, schema, {"escape": '"'})
+    n = count_fields(record)
+    return F.array(*[F.when(F.lit(i) < n, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(width)])
 
 
-def split_fields(record: Column) -> Column:
-    """Fields of one CSV record as written, quotes included."""
-    return F.split(record, FIELD_SPLIT, -1)
+def first_field(record: Column) -> Column:
+    """The first field of a CSV record, unquoted."""
+    return F.from_csv(record, "c0 string", {"escape": '"'})["c0"]
 
 
-def unquote(field: Column) -> Column:
-    """A field wrapped in quotes loses them and reads doubled quotes as one."""
-    quoted = field.rlike('(?s)^".*"$') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def file_headers(decoded: DataFrame) -> DataFrame:
+    """Each file's header line: its first line that is not blank, as
+    (export_id, header_line, header_text). One partial aggregation."""
+    firsts = (decoded.filter(F.col("text") != "").groupBy("export_id")
+              .agg(F.min_by(F.struct("line_no", "text"), F.col("line_no")).alias("__h")))
+    return firsts.select("export_id", F.col("__h.line_no").alias("header_line"),
+                         F.col("__h.text").alias("header_text"))
