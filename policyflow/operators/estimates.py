@@ -5,14 +5,17 @@ into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyflow.operators.joins import join_checked
+
 # Relative standard deviation of the HyperLogLog++ sketch behind the
 # distinct-client estimate: about 1%, well inside a 5% error bound.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: rank error at most 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: rank error at most 1/accuracy of the group
+# size, so 1000 keeps every estimate well inside a 1% rank error.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_clients_by_insurer(df: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     Scores are robust z-scores: (value - median) / (1.4826 * MAD), where the
     median and the median absolute deviation come from Spark's quantile
-    sketch per (insurer, product). The entry's score is its largest absolute
+    sketch per (insurer, product). The per-group statistics (one row per
+    group) join the entries through a size-checked broadcast, so the entries
+    are never shuffled. The entry's score is its largest absolute
     score; ``Atipico`` marks scores above ``threshold``.
     """
     measures = {"Monto_Poliza": "Monto", "Valor_Prima_Neta": "Prima", "Valor_Gastos": "Gastos",
@@ -87,12 +92,12 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
                         F.col(c).cast("double")) for c in measures}
     medians = keyed.groupBy(*group).agg(
         *[F.percentile_approx(finite[c], 0.5, QUANTILE_ACCURACY).alias(f"__med_{c}") for c in measures])
-    with_med = keyed.join(medians, group, "left")
+    with_med = join_checked(keyed, medians, group, "left")
     deviations = with_med.select(*group, *[F.abs(finite[c] - F.col(f"__med_{c}")).alias(f"__dev_{c}")
                                           for c in measures])
     mads = deviations.groupBy(*group).agg(
         *[F.percentile_approx(f"__dev_{c}", 0.5, QUANTILE_ACCURACY).alias(f"__mad_{c}") for c in measures])
-    scored = with_med.join(mads, group, "left")
+    scored = join_checked(with_med, mads, group, "left")
     cols = []
     for c, label in measures.items():
         scale = F.col(f"__mad_{c}") * 1.4826

@@ -28,30 +28,42 @@ class NoConvergence(RuntimeError):
     """Raised when labels still change after the allowed number of rounds."""
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it from there.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once; the result has no lineage, so later rounds never recompute it.
+    """
+    df = df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def name_groups(pairs: DataFrame, names: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Group label of every name.
 
     ``pairs`` holds distinct (policy, name) links, ``names`` every node
     (name). Returns (name, label) where label is the least name of the group.
     """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    labels = names.select("name", F.col("name").alias("label")).checkpoint()
+    checkpoint_root(pairs.sparkSession)
+    pairs = _materialize(pairs)
+    labels = _materialize(names.select("name", F.col("name").alias("label")))
     for _ in range(max_rounds):
         policy_label = (pairs.join(labels, "name")
                         .groupBy("policy").agg(F.min("label").alias("plabel")))
         offered = (pairs.join(policy_label, "policy")
                    .groupBy("name").agg(F.min("plabel").alias("offer")))
         step = (labels.join(offered, "name", "left")
-                .select("name", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.name"), "left")
-                  .select(F.col("a.name").alias("name"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "name")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
+                .select("name", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("offer", "label")).alias("label")))
+        hop = step.select(F.col("name").alias("__via"), F.col("label").alias("__via_label"))
+        jumped = (step.join(hop, step["label"] == hop["__via"], "left")
+                  .select("name", "old",
+                          F.least(F.col("label"), F.coalesce(F.col("__via_label"), F.col("label"))).alias("label")))
+        new_labels = _materialize(jumped)
+        changed = new_labels.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.select("name", "label")
         if changed == 0:
             return labels
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")

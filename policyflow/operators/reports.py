@@ -55,7 +55,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
                  F.stddev_samp(x).alias(f"stddev_{c}"), F.min(x).alias(f"min_{c}"),
                  F.max(x).alias(f"max_{c}")]
     for c in text:
-        x = F.col(c).try_cast("double")
+        # Only text that can start a number is cast; the rest skips the cast.
+        x = F.when(F.col(c).rlike(r"(?i)^\s*[+-]?(\d|\.\d|nan|inf)"), F.col(c).try_cast("double"))
         aggs += [F.count(F.col(c)).alias(f"count_{c}"), F.avg(x).alias(f"mean_{c}"),
                  F.stddev_samp(x).alias(f"stddev_{c}"), F.min(F.col(c)).alias(f"min_{c}"),
                  F.max(F.col(c)).alias(f"max_{c}")]

@@ -291,7 +291,7 @@ def quarter_slice(spark: SparkSession, tables_dir: str, trimestre: int = 1) -> D
 # Offline, the topic is a folder of time-ordered segment files laid out from
 # policy_messages; each segment is one micro-batch.
 
-TOPIC_SEGMENTS = 8
+TOPIC_SEGMENTS = 4
 
 
 def _stage_topic(spark: SparkSession, tables_dir: str, work: str) -> TopicConfig:
