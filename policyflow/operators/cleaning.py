@@ -124,7 +124,8 @@ def _duck_id(c: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
 
 
-def _duck_amount(c: str) -> str:
+def duck_amount(c: str) -> str:
+    """DuckDB expression reading an amount as the basic profile does."""
     t = _duck_trim(c)
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST({t} AS DOUBLE) "
@@ -149,9 +150,9 @@ def _duck_round2(c: str) -> str:
 _DUCK_TYPED = f"""
 SELECT {_duck_id('ID_Ingreso')} AS ID_Ingreso, Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
        Fecha_Expedicion_Poliza, Nombre_Asesor_Comercial, Nombre_Cliente,
-       {_duck_amount('Valor_Prima_Neta')} AS Valor_Prima_Neta,
-       {_duck_amount('Valor_Gastos')} AS Valor_Gastos,
-       {_duck_amount('Monto_Poliza')} AS Monto_Poliza, Metodo_Pago
+       {duck_amount('Valor_Prima_Neta')} AS Valor_Prima_Neta,
+       {duck_amount('Valor_Gastos')} AS Valor_Gastos,
+       {duck_amount('Monto_Poliza')} AS Monto_Poliza, Metodo_Pago
 FROM policy_income"""
 
 CLEAN_BASIC_SQL = f"""
