@@ -21,25 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.session import checkpoint_root
+from policyflow.session import checkpoint_root, materialize
 
 
 class NoConvergence(RuntimeError):
     """Raised when labels still change after the allowed number of rounds."""
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it from there.
-
-    The rows are cached while the checkpoint is written, so the plan runs
-    once; the result has no lineage, so later rounds never recompute it.
-    """
-    df = df.persist()
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
-
-
 def name_groups(pairs: DataFrame, names: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Group label of every name.
 
@@ -47,8 +35,8 @@ def name_groups(pairs: DataFrame, names: DataFrame, max_rounds: int = 200) -> Da
     (name). Returns (name, label) where label is the least name of the group.
     """
     checkpoint_root(pairs.sparkSession)
-    pairs = _materialize(pairs)
-    labels = _materialize(names.select("name", F.col("name").alias("label")))
+    pairs = materialize(pairs)
+    labels = materialize(names.select("name", F.col("name").alias("label")))
     for _ in range(max_rounds):
         policy_label = (pairs.join(labels, "name")
                         .groupBy("policy").agg(F.min("label").alias("plabel")))
@@ -61,7 +49,7 @@ def name_groups(pairs: DataFrame, names: DataFrame, max_rounds: int = 200) -> Da
         jumped = (step.join(hop, step["label"] == hop["__via"], "left")
                   .select("name", "old",
                           F.least(F.col("label"), F.coalesce(F.col("__via_label"), F.col("label"))).alias("label")))
-        new_labels = _materialize(jumped)
+        new_labels = materialize(jumped)
         changed = new_labels.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels.select("name", "label")
         if changed == 0:

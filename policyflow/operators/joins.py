@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyflow.session import materialize
+
 # Row bound under which a checked side is broadcast; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -15,12 +16,12 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
-    ``small`` is persisted and counted first; under ``row_limit`` rows it is
-    broadcast, so ``big`` is joined where it lies, without a shuffle. Above
-    the limit the join is left to the planner (a shuffle join, with
-    adaptive skew handling).
+    ``small`` is written to the checkpoint folder and counted first; under
+    ``row_limit`` rows it is broadcast, so ``big`` is joined where it lies,
+    without a shuffle. Above the limit the join is left to the planner (a
+    shuffle join, with adaptive skew handling).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     if small.count() <= row_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -76,3 +76,17 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are cached only while the checkpoint is written, so the plan
+    runs once; the result has no lineage, so a lost executor or a later
+    action never recomputes it.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from policyflow.functions import parse_amount_csv, parse_id_csv
 from policyflow.operators.joins import join_checked
+from policyflow.session import materialize
 from policyflow.schemas import AMOUNT_COLUMNS, RAW_POLICY_SCHEMA, SOURCE_COLUMNS
 from policyflow.sources.exports import (
     assemble_records,
@@ -62,7 +63,7 @@ def scan_by_header(lines: DataFrame) -> DataFrame:
     row per file) join the records through a size-checked broadcast.
     """
     decoded = decode_lines(lines)
-    headers = file_headers(decoded).persist()
+    headers = materialize(file_headers(decoded))
     width = headers.agg(F.max(count_fields(F.col("header_text")))).first()[0] or 1
     headers = headers.withColumn("header", parse_fields(F.col("header_text"), width))
     records = assemble_records(decoded).filter(~F.col("blank"))
