@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.operators.joins import join_checked
+from policyflow.operators.reports import product_line
 
 # Relative standard deviation of the HyperLogLog++ sketch behind the
 # distinct-client estimate: about 1%, well inside a 5% error bound.
@@ -86,7 +87,7 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
     """
     measures = {"Monto_Poliza": "Monto", "Valor_Prima_Neta": "Prima", "Valor_Gastos": "Gastos",
                 "Dias_Entre_Expedicion_Registro": "Desfase"}
-    keyed = df.withColumn("Producto", F.upper(F.trim(F.regexp_extract("Numero_Poliza", r"^\s*([A-Za-z]+)-", 1))))
+    keyed = df.withColumn("Producto", product_line(F.col("Numero_Poliza")))
     group = ["Nombre_Aseguradora", "Producto"]
     finite = {c: F.when(~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c).cast("double")) != float("inf")),
                         F.col(c).cast("double")) for c in measures}

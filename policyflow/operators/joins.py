@@ -12,16 +12,18 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 row_limit: int = BROADCAST_ROW_LIMIT, small_is_written: bool = False) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
     ``small`` is written to the checkpoint folder and counted first; under
     ``row_limit`` rows it is broadcast, so ``big`` is joined where it lies,
     without a shuffle. Above the limit the join is left to the planner (a
-    shuffle join, with adaptive skew handling).
+    shuffle join, with adaptive skew handling). Pass ``small_is_written``
+    when ``small`` already reads a written table.
     """
-    small = materialize(small)
+    if not small_is_written:
+        small = materialize(small)
     if small.count() <= row_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

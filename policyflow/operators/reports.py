@@ -310,6 +310,30 @@ def insurer_amount_share(df: DataFrame) -> DataFrame:
     )
 
 
+def product_line(numero_poliza: Column) -> Column:
+    """Product line of a policy number: its leading letters before the dash,
+    upper-cased, spaces ignored ("aut - 0000000376" is AUT); NULL when the
+    number has no such prefix."""
+    prefix = F.upper(F.regexp_extract(numero_poliza, r"^\s*([A-Za-z]+)\s*-", 1))
+    return F.when(prefix != "", prefix)
+
+
+def product_line_summary(df: DataFrame) -> DataFrame:
+    """Per product line: entries, distinct policy numbers, total and mean
+    amount, and expenses as a share of net premium."""
+    keyed = df.withColumn("Producto", product_line(F.col("Numero_Poliza")))
+    agg = keyed.groupBy("Producto").agg(
+        F.count(F.lit(1)).alias("Ingresos"),
+        F.count_distinct("Numero_Poliza").alias("Polizas"),
+        total().alias("Monto_Total"),
+        mean_of_known().alias("Promedio_Monto"),
+        F.sum("Valor_Prima_Neta").alias("__prima"),
+        F.sum("Valor_Gastos").alias("__gastos"),
+    )
+    return agg.select("Producto", "Ingresos", "Polizas", "Monto_Total", "Promedio_Monto",
+                      F.when(F.col("__prima") != 0, F.col("__gastos") / F.col("__prima")).alias("Proporcion_Gastos"))
+
+
 # ----- event reports (one micro-batch, or the whole topic as one batch) -------------------------
 
 def payment_method_counts(events: DataFrame) -> DataFrame:
@@ -495,3 +519,11 @@ SELECT Nombre_Aseguradora, Cantidad, Monto_Total,
             ELSE round(CAST(CAST(Monto_Total / (SELECT sum(Monto_Poliza) FROM clean) * 100 AS VARCHAR)
                  AS DECIMAL(38, 10)), 2)::DOUBLE END AS Pct_Monto
 FROM g"""
+
+PRODUCT_LINE_SUMMARY_SQL = _ADV + """
+, k AS (SELECT *, nullif(upper(regexp_extract(Numero_Poliza, '^\\s*([A-Za-z]+)\\s*-', 1)), '') AS Producto
+        FROM clean)
+SELECT Producto, count(*) AS Ingresos, count(DISTINCT Numero_Poliza) AS Polizas, sum(Monto_Poliza) AS Monto_Total,
+       sum(Monto_Poliza) / count(Monto_Poliza) AS Promedio_Monto,
+       CASE WHEN sum(Valor_Prima_Neta) <> 0 THEN sum(Valor_Gastos) / sum(Valor_Prima_Neta) END AS Proporcion_Gastos
+FROM k GROUP BY 1"""

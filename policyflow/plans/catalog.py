@@ -168,6 +168,11 @@ def insurer_amount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.insurer_amount_share(_advanced(spark, tables_dir))
 
 
+def product_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, policies, amounts and expense share per product line."""
+    return reports.product_line_summary(_advanced(spark, tables_dir))
+
+
 # ----- event reports over the whole topic as one batch ----------------------------------------
 
 def payment_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,15 +78,14 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and continue
+    from the written copy.
 
-    The rows are cached only while the checkpoint is written, so the plan
-    runs once; the result has no lineage, so a lost executor or a later
-    action never recomputes it.
+    The result has no lineage: a lost executor or a later action reads the
+    files instead of recomputing the plan, and no executor memory is held.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

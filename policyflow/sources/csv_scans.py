@@ -67,13 +67,15 @@ def scan_by_header(lines: DataFrame) -> DataFrame:
     width = headers.agg(F.max(count_fields(F.col("header_text")))).first()[0] or 1
     headers = headers.withColumn("header", parse_fields(F.col("header_text"), width))
     records = assemble_records(decoded).filter(~F.col("blank"))
-    body = join_checked(records, headers.select("export_id", "header_line", "header"), "export_id")
+    body = join_checked(records, headers.select("export_id", "header_line", "header"), "export_id",
+                        small_is_written=True)
     body = body.filter(F.col("line_no") > F.col("header_line")).withColumn(
         "fields", parse_fields(F.col("record"), width))
     cols = [F.col("export_id"), F.col("line_no")]
     for c in SOURCE_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(c)).cast("int")
-        cols.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(c))
+        # A missing name gives position NULL, and element NULL is NULL.
+        cols.append(F.try_element_at(F.col("fields"), F.when(pos > 0, pos)).alias(c))
     return body.select(cols)
 
 

@@ -103,8 +103,10 @@ def parse_fields(record: Column, width: int) -> Column:
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(record, schema, {"escape": '"'})
-    n = count_fields(record)
-    return F.array(*[F.when(F.lit(i) < n, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(width)])
+    # Every element reads the same parsed struct unconditionally, so Spark
+    # parses the record once; slicing to the field count drops the padding.
+    padded = F.array(*[F.coalesce(parsed[f"c{i}"], F.lit("")) for i in range(width)])
+    return F.slice(padded, 1, F.least(count_fields(record), F.lit(width)))
 
 
 def first_field(record: Column) -> Column:

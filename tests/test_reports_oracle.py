@@ -36,6 +36,7 @@ CASES = {
     "policy_installments": (catalog.policy_installments, reports.POLICY_INSTALLMENTS_SQL, False),
     "policy_number_conflicts": (catalog.policy_number_conflicts, reports.POLICY_NUMBER_CONFLICTS_SQL, False),
     "insurer_amount_share": (catalog.insurer_amount_share, reports.INSURER_AMOUNT_SHARE_SQL, False),
+    "product_line_summary": (catalog.product_line_summary, reports.PRODUCT_LINE_SUMMARY_SQL, False),
 }
 
 
