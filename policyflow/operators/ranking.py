@@ -20,23 +20,17 @@ def top_k(df: DataFrame, k: int, *keys: Column) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_keys: Sequence[Column],
-                    k: int, rank_col: str, ties: bool = False,
-                    spread_cols: Sequence[str] = (), buckets: int = 32) -> DataFrame:
-    """Rows placed 1..k within each group, in two stages.
-
-    A window over a whole group puts the group in one task, and one group may
-    hold a third of all rows. So rows are first ranked within (group, hash
-    bucket of ``spread_cols``) and only each bucket's first k survive; the
-    final window then sees at most ``k * buckets`` rows per group. A row's
-    place in its bucket never exceeds its place in the group, so nothing that
-    belongs in the result is lost. ``ties=True`` gives tied rows the same
-    place (rank), otherwise places are distinct (row_number).
+                    k: int, rank_col: str, ties: bool = False) -> DataFrame:
+    """Rows placed 1..k within each group.
+
+    A filter on a ranking window lets Spark plan a group limit in two steps:
+    each partition keeps only its first k rows per group before the shuffle,
+    and the final window ranks those. A hot group therefore sends at most k
+    rows per input partition across the network, never all of its rows.
+    ``ties=True`` gives tied rows the same place (rank), otherwise places
+    are distinct (row_number).
     """
     place = F.rank if ties else F.row_number
-    out = df
-    if spread_cols:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(buckets))
-        w_bucket = Window.partitionBy(*[F.col(c) for c in group_cols], bucket).orderBy(*order_keys)
-        out = out.withColumn("__place", place().over(w_bucket)).filter(F.col("__place") <= k).drop("__place")
     w = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order_keys)
-    return out.withColumn(rank_col, place().over(w).cast("int")).filter(F.col(rank_col) <= k)
+    return df.withColumn(rank_col, place().over(w)).filter(F.col(rank_col) <= k) \
+        .withColumn(rank_col, F.col(rank_col).cast("int"))

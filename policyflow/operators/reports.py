@@ -206,7 +206,7 @@ def insurer_rank_by_month(df: DataFrame, k: int = 3) -> DataFrame:
                .groupBy("Anio", "Mes", "Nombre_Aseguradora").agg(total().alias("Monto_Total"))
                .filter(F.col("Monto_Total").isNotNull()))
     ranked = top_k_per_group(monthly, ["Anio", "Mes"], [F.col("Monto_Total").desc()], k,
-                             "Posicion", ties=True, spread_cols=["Nombre_Aseguradora"])
+                             "Posicion", ties=True)
     return ranked.select("Anio", "Mes", "Nombre_Aseguradora", "Monto_Total", "Posicion")
 
 
@@ -217,7 +217,7 @@ def top_clients_per_insurer(df: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_k_per_group(per_pair, ["Nombre_Aseguradora"],
                              [F.col("Monto_Total").desc_nulls_last(),
                               F.col("Nombre_Cliente").asc_nulls_first()],
-                             k, "Posicion", spread_cols=["Nombre_Cliente"])
+                             k, "Posicion")
     return ranked.select("Nombre_Aseguradora", "Nombre_Cliente", "Monto_Total", "Posicion")
 
 

@@ -99,6 +99,8 @@ def test_plans_stay_in_the_jvm_and_prune(spark, sf001):
         plan = _plan(getattr(catalog, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
     assert "TakeOrderedAndProject" in _plan(catalog.top_clients(spark, sf001))
+    per_group = _plan(catalog.top_clients_per_insurer(spark, sf001))
+    assert "WindowGroupLimit" in per_group and "Partial" in per_group
     pruned = _plan(catalog.policies_by_insurer(spark, sf001))
     assert "ReadSchema: struct<Nombre_Aseguradora:string>" in pruned
 
