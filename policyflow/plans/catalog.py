@@ -16,7 +16,7 @@ from policyflow.operators import cleaning, estimates, graph, quality, reports, t
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
 from policyflow.session import fresh_work_dir
-from policyflow.sources import csv_scans, tables
+from policyflow.sources import csv_scans, sinks, tables
 from policyflow.sources.topic import TopicConfig, write_segments
 from policyflow.streaming import jobs as streams
 
@@ -336,7 +336,8 @@ def stream_skip_failed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream-skip-failed")
     topic = _stage_topic(spark, tables_dir, work)
     streams.run_batch_reports(spark, topic, f"{work}/out", f"{work}/checkpoint", on_error="skip")
-    return spark.read.parquet(f"{work}/out/estado").select("batch_id", "Estado", "Error")
+    status = sinks.read_written(spark, f"{work}/out/estado", "batch_id long, Estado string, Error string")
+    return status.select("batch_id", "Estado", "Error")
 
 
 def stream_events_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +369,8 @@ def stream_cumulative_payment_counts(spark: SparkSession, tables_dir: str) -> Da
     work = fresh_work_dir(spark, "stream-payment-counts")
     topic = _stage_topic(spark, tables_dir, work)
     streams.run_cumulative_payment_counts(spark, topic, f"{work}/out", f"{work}/checkpoint")
-    latest = streams.read_latest(spark, f"{work}/out", ["Metodo_Pago"])
+    latest = streams.read_latest(spark, f"{work}/out", ["Metodo_Pago"],
+                                 "Metodo_Pago string, count long, batch_id long")
     return latest.select("Metodo_Pago", "count")
 
 
@@ -385,7 +387,9 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     work = fresh_work_dir(spark, "stream-windows")
     topic = _stage_topic(spark, tables_dir, work)
     streams.run_event_time_windows(spark, topic, f"{work}/out", f"{work}/checkpoint")
-    return streams.read_latest(spark, f"{work}/out", ["Inicio", "Fin"]).orderBy("Inicio")
+    return streams.read_latest(spark, f"{work}/out", ["Inicio", "Fin"],
+                               "Inicio timestamp, Fin timestamp, Eventos long, Monto_Total double, batch_id long"
+                               ).orderBy("Inicio")
 
 
 # ----- message timing -------------------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -39,3 +41,14 @@ def register_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
     if cache:
         spark.sql(f"CACHE TABLE `{name}`")
     return spark.table(name)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet folder a job wrote, or an empty table of ``schema`` when
+    the job never wrote it (a stream that received no batch)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
