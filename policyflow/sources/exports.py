@@ -47,13 +47,42 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
-def assemble_records(decoded: DataFrame) -> DataFrame:
+# Lines per block when ranking lines inside a file: a window never holds more
+# than one block of one file, however large the file.
+LINE_BLOCK = 1_000_000
+
+
+def rank_within_file(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+    """Rank lines (export_id, line_no) by line number within their file, and
+    give each the line number of the next one: (export_id, line_no, __k, __next).
+
+    A window over a whole file would put the file in one task, and one file
+    may hold a third of all lines. So lines are ranked within fixed blocks
+    of line numbers, and each block is offset by the count of lines in the
+    file's earlier blocks, from a window over one row per block.
+    """
+    keyed = lines.withColumn("__blk", F.floor(F.col("line_no") / F.lit(block)))
+    w_local = Window.partitionBy("export_id", "__blk").orderBy("line_no")
+    local = (keyed.withColumn("__r", F.row_number().over(w_local))
+             .withColumn("__next_local", F.lead("line_no").over(w_local)))
+    per_block = keyed.groupBy("export_id", "__blk").agg(F.count(F.lit(1)).alias("__n"),
+                                                        F.min("line_no").alias("__first"))
+    w_blocks = Window.partitionBy("export_id").orderBy("__blk")
+    offsets = per_block.select("export_id", "__blk",
+                               (F.sum("__n").over(w_blocks) - F.col("__n")).alias("__before"),
+                               F.lead("__first").over(w_blocks).alias("__next_block"))
+    return (local.join(offsets, ["export_id", "__blk"])
+            .select("export_id", "line_no", (F.col("__before") + F.col("__r")).alias("__k"),
+                    F.coalesce(F.col("__next_local"), F.col("__next_block")).alias("__next")))
+
+
+def assemble_records(decoded: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Group decoded lines into CSV records that may span lines.
 
     A line break lies inside quotes when an odd number of quote characters
     precedes it in the file. Only lines with an odd quote count change that
-    state, so only they are ranked per file (a small set); consecutive odd
-    lines pair into spans (opening line, closing line), and the lines of each
+    state, so only they are ranked within their file (a small set, ranked in
+    blocks of line numbers); consecutive odd lines pair into spans (opening line, closing line), and the lines of each
     span are joined, keeping their line breaks as written. A span left open
     runs to the end of its file. Every other line is a record on its own and
     passes through without a shuffle.
@@ -63,8 +92,7 @@ def assemble_records(decoded: DataFrame) -> DataFrame:
     """
     odd = (decoded.filter((_quote_count(F.col("raw")) % 2) == 1)
            .select("export_id", "line_no"))
-    w = Window.partitionBy("export_id").orderBy("line_no")
-    ranked = odd.withColumn("__k", F.row_number().over(w)).withColumn("__next", F.lead("line_no").over(w))
+    ranked = rank_within_file(odd, block)
     spans = ranked.filter(F.col("__k") % 2 == 1)
     open_spans = spans.filter(F.col("__next").isNull()).select("export_id").distinct()
     last_line = (decoded.join(open_spans, "export_id", "left_semi")

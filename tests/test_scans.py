@@ -67,3 +67,30 @@ def test_export_validation(spark):
     assert row["Largas"] == 1
     assert row["Id_Invalido"] == 1
     assert row["Cabecera_Valida"] is True
+
+
+def test_rank_within_file_across_blocks(spark):
+    from policyflow.sources.exports import rank_within_file
+
+    rows = [(1, n) for n in (2, 3, 7, 8, 9, 15, 40)] + [(2, n) for n in (1, 5, 6)]
+    df = spark.createDataFrame(rows, "export_id long, line_no int")
+    got = {(r["export_id"], r["line_no"]): (r["__k"], r["__next"]) for r in rank_within_file(df, block=3).collect()}
+    want = {}
+    for eid in (1, 2):
+        nums = sorted(n for e, n in rows if e == eid)
+        for i, n in enumerate(nums):
+            want[(eid, n)] = (i + 1, nums[i + 1] if i + 1 < len(nums) else None)
+    assert got == want
+
+
+def test_multi_line_records_spanning_blocks(spark):
+    from policyflow.sources import exports
+
+    # Made-up file whose quoted line breaks cross several small blocks.
+    text = "\n".join([HEADER, '1,"A', 'B",x', "2,C,y", '3,"D', "", 'E', 'F",z', '4,"open']) + "\n"
+    decoded = exports.decode_lines(export_lines(spark, text))
+    recs = {r["line_no"]: r["record"] for r in exports.assemble_records(decoded, block=2).collect()}
+    assert recs[2] == '1,"A\r\nB",x'
+    assert recs[4] == "2,C,y"
+    assert recs[5] == '3,"D\r\n\r\nE\r\nF",z'
+    assert recs[9] == '4,"open'
