@@ -1,7 +1,7 @@
 """Column names and schemas of policy rows and policy events.
 
-The Spanish column names are the data contract of the exports and of the
-event topic, so they are kept as they are.
+The Spanish column names are the names the exports and the
+event topic use, so they are kept as they are.
 """
 
 from __future__ import annotations
