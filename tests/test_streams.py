@@ -104,6 +104,8 @@ def test_quarantine_plus_passed_is_topic(spark, messages, topic, work):
     good = spark.read.parquet(f"{work}/out/eventos")
     assert bad.count() + good.count() == _total(messages)
     assert {r[0] for r in bad.select("motivo").distinct().collect()} <= {"json", "campos", "tipo"}
+    reported = jobs.read_batch_reports(spark, f"{work}/out/reportes")
+    assert reported.filter("report = 'payment'").agg(F.sum("Cantidad")).first()[0] == good.count()
 
 
 def test_dedupe_keeps_one_row_per_value(spark, messages, topic, work):
