@@ -386,10 +386,8 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     """Events and amount per hourly window of event time, late events dropped."""
     work = fresh_work_dir(spark, "stream-windows")
     topic = _stage_topic(spark, tables_dir, work)
-    streams.run_event_time_windows(spark, topic, f"{work}/out", f"{work}/checkpoint")
-    return streams.read_latest(spark, f"{work}/out", ["Inicio", "Fin"],
-                               "Inicio timestamp, Fin timestamp, Eventos long, Monto_Total double, batch_id long"
-                               ).orderBy("Inicio")
+    query = streams.run_event_time_windows(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_event_time_windows(spark, f"{work}/out", streams.final_watermark(query))
 
 
 # ----- message timing -------------------------------------------------------------------------
