@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from policyflow.session import materialize
 
-# Row bound under which a checked side is broadcast; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Row bound under which a checked side is broadcast; beyond it the join
+# shuffles. The sides checked here are narrow (keys plus a few statistics or
+# a header), so this keeps a broadcast table in the tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
