@@ -527,3 +527,58 @@ SELECT Producto, count(*) AS Ingresos, count(DISTINCT Numero_Poliza) AS Polizas,
        sum(Monto_Poliza) / count(Monto_Poliza) AS Promedio_Monto,
        CASE WHEN sum(Valor_Prima_Neta) <> 0 THEN sum(Valor_Gastos) / sum(Valor_Prima_Neta) END AS Proporcion_Gastos
 FROM k GROUP BY 1"""
+
+
+# ----- event reports as DuckDB SQL over a view named policy_messages ---------------------------
+
+def _duck_event_text(key: str) -> str:
+    path = f"'$.{key}'"
+    return (f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) "
+            f"WHEN json_type(j, {path}) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN CAST(json_extract(j, {path}) AS VARCHAR) END")
+
+
+def _duck_event_amount(key: str) -> str:
+    path = f"'$.{key}'"
+    return (f"CASE WHEN json_type(j, {path}) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(j, {path}) AS DOUBLE) END")
+
+
+_EVENT_FIELDS = ", ".join(
+    (_duck_event_amount(c) if c in AMOUNT_COLUMNS else _duck_event_text(c)) + f" AS {c}"
+    for c in ["timestamp", "ID_Ingreso", "Fecha_Registro", "Nombre_Aseguradora", "Numero_Poliza",
+              "Fecha_Expedicion_Poliza", "Nombre_Asesor_Comercial", "Nombre_Cliente", "Valor_Prima_Neta",
+              "Valor_Gastos", "Monto_Poliza", "Metodo_Pago"])
+
+EVENT_STREAM_DECODE_SQL = f"""
+WITH m AS (
+  SELECT CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+               AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
+              THEN CAST(decode(value) AS JSON) END AS j
+  FROM policy_messages)
+SELECT {_EVENT_FIELDS} FROM m"""
+
+_EVENTS = f"WITH events AS ({EVENT_STREAM_DECODE_SQL}) "
+_ROUND2 = ("CASE WHEN isnan({x}) OR isinf({x}) THEN {x} "
+           "ELSE round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END")
+
+PAYMENT_METHOD_COUNTS_SQL = _EVENTS + """
+SELECT Metodo_Pago, count(*) AS count FROM events GROUP BY 1
+ORDER BY count DESC, Metodo_Pago ASC NULLS FIRST"""
+
+INSURER_AMOUNTS_SQL = _EVENTS + f"""
+SELECT Nombre_Aseguradora, count(*) AS Cantidad_Polizas, sum(Monto_Poliza) AS Monto_Total,
+       {_ROUND2.format(x='sum(Monto_Poliza) / count(Monto_Poliza)')} AS Promedio_Monto
+FROM events GROUP BY 1"""
+
+ADVISOR_ACTIVITY_SQL = _EVENTS + """
+SELECT Nombre_Asesor_Comercial, count(*) AS Cantidad_Polizas FROM events GROUP BY 1
+ORDER BY Cantidad_Polizas DESC, Nombre_Asesor_Comercial ASC NULLS FIRST"""
+
+AMOUNT_STATISTICS_SQL = _EVENTS + f"""
+SELECT count(Monto_Poliza) AS Total_Polizas,
+       {_ROUND2.format(x='sum(Monto_Poliza)')} AS Suma_Total,
+       {_ROUND2.format(x='avg(Monto_Poliza)')} AS Promedio,
+       {_ROUND2.format(x='min(Monto_Poliza)')} AS Minimo,
+       {_ROUND2.format(x='max(Monto_Poliza)')} AS Maximo
+FROM events"""
