@@ -134,7 +134,7 @@ def duck_amount(c: str) -> str:
             f"WHEN regexp_full_match(lower({t}), '[+]?inf(inity)?') THEN 'inf'::DOUBLE END")
 
 
-def _duck_date(c: str, pattern: str) -> str:
+def duck_date(c: str, pattern: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN try_strptime({c}, '%d/%m/%Y')::DATE END"
 
 
@@ -142,12 +142,12 @@ def _duck_fill_zero(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
 
 
-def _duck_round2(c: str) -> str:
+def duck_round2(c: str) -> str:
     return (f"CASE WHEN isnan({c}) OR isinf({c}) THEN {c} "
             f"ELSE round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE END")
 
 
-_DUCK_TYPED = f"""
+DUCK_TYPED_SQL = f"""
 SELECT {_duck_id('ID_Ingreso')} AS ID_Ingreso, Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
        Fecha_Expedicion_Poliza, Nombre_Asesor_Comercial, Nombre_Cliente,
        {duck_amount('Valor_Prima_Neta')} AS Valor_Prima_Neta,
@@ -156,13 +156,13 @@ SELECT {_duck_id('ID_Ingreso')} AS ID_Ingreso, Fecha_Registro, Nombre_Asegurador
 FROM policy_income"""
 
 CLEAN_BASIC_SQL = f"""
-WITH typed AS ({_DUCK_TYPED}),
+WITH typed AS ({DUCK_TYPED_SQL}),
 dated AS (
-  SELECT *, {_duck_date('Fecha_Registro', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS reg
+  SELECT *, {duck_date('Fecha_Registro', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS reg
   FROM typed
 )
 SELECT ID_Ingreso, reg AS Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
-       {_duck_date('Fecha_Expedicion_Poliza', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS Fecha_Expedicion_Poliza,
+       {duck_date('Fecha_Expedicion_Poliza', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS Fecha_Expedicion_Poliza,
        Nombre_Asesor_Comercial,
        replace(replace(Nombre_Cliente, 'Ãƒâ€˜', 'Ñ'), chr(195) || chr(131) || chr(226) || chr(128) || chr(152), 'Ñ')
          AS Nombre_Cliente,
@@ -174,11 +174,11 @@ SELECT ID_Ingreso, reg AS Fecha_Registro, Nombre_Aseguradora, Numero_Poliza,
 FROM dated"""
 
 CLEAN_ADVANCED_SQL = f"""
-WITH typed AS ({_DUCK_TYPED}),
+WITH typed AS ({DUCK_TYPED_SQL}),
 dated AS (
-  SELECT *, {_duck_date('Fecha_Registro', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS reg,
-         {_duck_date('Fecha_Expedicion_Poliza', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS iss,
-         {_duck_round2('Monto_Poliza')} AS monto
+  SELECT *, {duck_date('Fecha_Registro', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS reg,
+         {duck_date('Fecha_Expedicion_Poliza', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS iss,
+         {duck_round2('Monto_Poliza')} AS monto
   FROM typed
 )
 SELECT ID_Ingreso, reg AS Fecha_Registro,
@@ -192,3 +192,21 @@ SELECT ID_Ingreso, reg AS Fecha_Registro,
        CAST(date_diff('day', iss, reg) AS INTEGER) AS Dias_Entre_Expedicion_Registro,
        CAST(quarter(reg) AS INTEGER) AS Trimestre
 FROM dated"""
+
+
+# Both profiles of the five columns they treat differently, side by side per row.
+PROFILES_SIDE_BY_SIDE_SQL = f"""
+WITH typed AS ({DUCK_TYPED_SQL})
+SELECT
+  {duck_date('Fecha_Registro', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS b_Fecha_Registro,
+  {duck_date('Fecha_Registro', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS a_Fecha_Registro,
+  {duck_date('Fecha_Expedicion_Poliza', '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')} AS b_Fecha_Expedicion_Poliza,
+  {duck_date('Fecha_Expedicion_Poliza', '[0-9]{2}/[0-9]{2}/[0-9]{4}')} AS a_Fecha_Expedicion_Poliza,
+  replace(replace(Nombre_Cliente, 'Ãƒâ€˜', 'Ñ'), chr(195) || chr(131) || chr(226) || chr(128) || chr(152), 'Ñ')
+    AS b_Nombre_Cliente,
+  regexp_replace(Nombre_Cliente, '[^\\x00-\\x7FñÑáéíóúÁÉÍÓÚ]', '', 'g') AS a_Nombre_Cliente,
+  CASE WHEN Monto_Poliza = 0 THEN NULL ELSE Monto_Poliza END AS b_Monto_Poliza,
+  CASE WHEN {duck_round2('Monto_Poliza')} = 0 THEN NULL ELSE {duck_round2('Monto_Poliza')} END AS a_Monto_Poliza,
+  CASE WHEN contains(Metodo_Pago, 'CREDITO') THEN 'TARJETA_CREDITO' ELSE Metodo_Pago END AS b_Metodo_Pago,
+  coalesce(Metodo_Pago, 'NO_ESPECIFICADO') AS a_Metodo_Pago
+FROM typed"""

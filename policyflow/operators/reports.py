@@ -544,7 +544,7 @@ def _duck_event_amount(key: str) -> str:
             f"THEN CAST(json_extract(j, {path}) AS DOUBLE) END")
 
 
-_EVENT_FIELDS = ", ".join(
+EVENT_FIELDS_SQL = ", ".join(
     (_duck_event_amount(c) if c in AMOUNT_COLUMNS else _duck_event_text(c)) + f" AS {c}"
     for c in ["timestamp", "ID_Ingreso", "Fecha_Registro", "Nombre_Aseguradora", "Numero_Poliza",
               "Fecha_Expedicion_Poliza", "Nombre_Asesor_Comercial", "Nombre_Cliente", "Valor_Prima_Neta",
@@ -556,7 +556,7 @@ WITH m AS (
                AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
               THEN CAST(decode(value) AS JSON) END AS j
   FROM policy_messages)
-SELECT {_EVENT_FIELDS} FROM m"""
+SELECT {EVENT_FIELDS_SQL} FROM m"""
 
 _EVENTS = f"WITH events AS ({EVENT_STREAM_DECODE_SQL}) "
 _ROUND2 = ("CASE WHEN isnan({x}) OR isinf({x}) THEN {x} "

@@ -47,3 +47,33 @@ def message_delay_by_hour(messages: DataFrame) -> DataFrame:
         F.avg(d).alias("Retraso_Promedio"),
         F.max(d).alias("Retraso_Maximo"),
     ).orderBy("Hora"))
+
+
+# ----- the same queries as DuckDB SQL over a view named policy_messages ------------------------
+
+_EVENT_TIME = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp",
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+               AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
+              THEN CAST(decode(value) AS JSON) END AS j
+  FROM policy_messages),
+t AS (
+  SELECT *, CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(j, '$.timestamp'),
+                                        '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                 THEN CAST(replace(json_extract_string(j, '$.timestamp'), 'T', ' ') AS TIMESTAMP) END AS hora
+  FROM m),
+d AS (
+  SELECT *, (epoch_us("timestamp") - epoch_us(hora)) / 1000000.0 AS retraso FROM t)
+"""
+
+LATE_MESSAGES_SQL = _EVENT_TIME + """
+SELECT "partition", "offset", hora AS hora_evento, "timestamp", retraso AS Retraso_Segundos
+FROM d WHERE hora IS NOT NULL AND retraso > 3600"""
+
+MESSAGE_DELAY_BY_HOUR_SQL = _EVENT_TIME + """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS Hora, count(*) AS Mensajes,
+       count(*) FILTER (WHERE j IS NULL) AS Malformados, count(hora) AS Con_Hora,
+       avg(retraso) AS Retraso_Promedio, max(retraso) AS Retraso_Maximo
+FROM d GROUP BY 1"""
