@@ -582,3 +582,26 @@ SELECT count(Monto_Poliza) AS Total_Polizas,
        {_ROUND2.format(x='min(Monto_Poliza)')} AS Minimo,
        {_ROUND2.format(x='max(Monto_Poliza)')} AS Maximo
 FROM events"""
+
+_DESCRIBE_NUMERIC = ["ID_Ingreso", "Valor_Prima_Neta", "Valor_Gastos", "Monto_Poliza"]
+_DESCRIBE_TEXT = ["Nombre_Aseguradora", "Numero_Poliza", "Nombre_Asesor_Comercial", "Nombre_Cliente",
+                  "Metodo_Pago", "AnioMes_Registro"]
+
+
+def _describe_row(summary: str) -> str:
+    cells = []
+    for c in _DESCRIBE_NUMERIC:
+        x = f"CAST({c} AS DOUBLE)"
+        agg = {"count": f"count({x})", "mean": f"avg({x})", "stddev": f"stddev_samp({x})",
+               "min": f"min({x})", "max": f"max({x})"}[summary]
+        cells.append(f"CAST({agg} AS DOUBLE) AS {c}")
+    for c in _DESCRIBE_TEXT:
+        x = f"TRY_CAST({c} AS DOUBLE)"
+        agg = {"count": f"CAST(count({c}) AS VARCHAR)", "mean": f"CAST(avg({x}) AS VARCHAR)",
+               "stddev": f"CAST(stddev_samp({x}) AS VARCHAR)", "min": f"min({c})", "max": f"max({c})"}[summary]
+        cells.append(f"{agg} AS {c}")
+    return f"SELECT '{summary}' AS summary, " + ", ".join(cells) + " FROM clean"
+
+
+DESCRIBE_COLUMNS_SQL = _BASIC + "\nUNION ALL\n".join(
+    _describe_row(s) for s in ["count", "mean", "stddev", "min", "max"])

@@ -31,3 +31,12 @@ def test_matches_sql(spark, data_root, folder, name):
     query, sql = CASES[name]
     d = os.path.join(data_root, folder)
     assert_same_rows(query(spark, d).collect(), duck_rows(d, sql), label=name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_describe_matches_sql(spark, data_root, folder):
+    from policyflow.operators import reports
+
+    d = os.path.join(data_root, folder)
+    assert_same_rows(catalog.describe_columns(spark, d).collect(), duck_rows(d, reports.DESCRIBE_COLUMNS_SQL),
+                     label="describe_columns")
