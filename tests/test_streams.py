@@ -62,6 +62,13 @@ def test_batch_reports_add_up_to_whole_topic(spark, messages, topic, work):
     stats = long.filter("report = 'stats'").agg(F.sum("Cantidad")).first()[0]
     assert stats == events.filter(F.col("Monto_Poliza").isNotNull()).count()
     assert long.filter("report = 'advisor'").filter(F.col("Monto_Total").isNotNull()).count() == 0
+    import os
+    batches = {r[0] for r in long.select("batch_id").distinct().collect()}
+    for report in ("metodos_pago", "montos_aseguradora", "asesores"):
+        folders = {int(n.split("=")[1]) for n in os.listdir(f"{work}/out/{report}") if n.startswith("batch_id=")}
+        assert folders == batches
+    payment_csv = spark.read.csv(f"{work}/out/metodos_pago/batch_id={min(batches)}")
+    assert payment_csv.count() == long.filter(f"report = 'payment' AND batch_id = {min(batches)}").count()
 
 
 def test_failed_batch_is_skipped(spark, topic, work):
