@@ -112,3 +112,36 @@ def test_quarter_slice_prunes_partitions(spark, sf001):
     assert {r[0] for r in df.select("Trimestre").distinct().collect()} == {2}
     total = catalog.clean_advanced_profile(spark, sf001).filter(F.col("Fecha_Registro").isNotNull()).count()
     assert sum(catalog.quarter_slice(spark, sf001, q).count() for q in (1, 2, 3, 4)) == total
+
+
+def test_merge_and_change_log_match_pandas(spark, data_root):
+    import math
+
+    from policyflow.operators import cleaning
+    from policyflow.sources import tables
+
+    d = os.path.join(data_root, "sf0.1")
+    recs = cleaning.clean_advanced(csv_scans.scan_doubled_quotes(tables.policy_export_lines(spark, d)),
+                                   keep=("export_id", "line_no"))
+    vers = versions.with_export_info(recs, tables.policy_exports(spark, d))
+    pdf = vers.select("ID_Ingreso", "Monto_Poliza", "Metodo_Pago", "export_id", "exported_at", "line_no").toPandas()
+    pdf = pdf[pdf["ID_Ingreso"].notna()].sort_values(["ID_Ingreso", "exported_at", "export_id", "line_no"])
+    latest = pdf.groupby("ID_Ingreso").tail(1)
+    got = {r["ID_Ingreso"]: r["export_id"] for r in catalog.upsert_exports_by_entry_id(spark, d).collect()}
+    assert got == dict(zip(latest["ID_Ingreso"].astype(int), latest["export_id"].astype(int)))
+
+    def same(a, b):
+        if a is None or (isinstance(a, float) and math.isnan(a)):
+            return b is None or (isinstance(b, float) and math.isnan(b))
+        return a == b
+
+    want = set()
+    for ident, g in pdf.groupby("ID_Ingreso"):
+        rows = list(g.itertuples(index=False))
+        for prev, cur in zip(rows, rows[1:]):
+            prev_m = None if prev.Monto_Poliza != prev.Monto_Poliza else prev.Monto_Poliza
+            cur_m = None if cur.Monto_Poliza != cur.Monto_Poliza else cur.Monto_Poliza
+            if not same(prev_m, cur_m) or not same(prev.Metodo_Pago, cur.Metodo_Pago):
+                want.add((int(ident), int(prev.export_id), int(cur.export_id)))
+    log = {(r["ID_Ingreso"], r["export_id_anterior"], r["export_id"]) for r in catalog.export_change_log(spark, d).collect()}
+    assert log == want
