@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from policyflow.schemas import TOPIC_RECORD_SCHEMA
 
-DEFAULT_TOPIC = "dukcar_ingresos"
+DEFAULT_TOPIC = "ingresos_polizas"
 
 
 @dataclass(frozen=True)
