@@ -38,20 +38,45 @@ def merge_exports(incoming: DataFrame, current: DataFrame | None = None) -> Data
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in SOURCE_COLUMNS + VERSION_ORDER])
 
 
-def change_log(versions: DataFrame) -> DataFrame:
-    """Each change of amount or payment method between consecutive versions."""
-    rows = versions.filter(F.col("ID_Ingreso").isNotNull())
-    w = Window.partitionBy("ID_Ingreso").orderBy(*VERSION_ORDER)
-    paired = rows.select(
+# Lines per block when ordering an entry's versions inside one export.
+VERSION_BLOCK = 100_000
+
+
+def change_log(versions: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
+    """Each change of amount or payment method between consecutive versions.
+
+    A window over all versions of an id would put a hot id in one task. So
+    versions are ordered within blocks (id, export, block of line numbers);
+    each block's first version is linked to the previous block's last one
+    through a window over one row per block, and the rest to the version
+    before them in the same block.
+    """
+    rows = (versions.filter(F.col("ID_Ingreso").isNotNull())
+            .withColumn("__blk", F.floor(F.col("line_no") / F.lit(block))))
+    block_key = ["ID_Ingreso", "exported_at", "export_id", "__blk"]
+    w_local = Window.partitionBy(*block_key).orderBy("line_no")
+    local = rows.select(
+        *block_key, "line_no", "export_id",
+        F.col("Monto_Poliza").alias("Monto_Nuevo"), F.col("Metodo_Pago").alias("Metodo_Nuevo"),
+        F.lag("Monto_Poliza").over(w_local).alias("__m_prev"),
+        F.lag("Metodo_Pago").over(w_local).alias("__p_prev"),
+        F.row_number().over(w_local).alias("__k"))
+    last = F.struct(F.col("Monto_Poliza").alias("m"), F.col("Metodo_Pago").alias("p"))
+    blocks = rows.groupBy(*block_key).agg(F.max_by(last, F.col("line_no")).alias("__last"))
+    w_blocks = Window.partitionBy("ID_Ingreso").orderBy("exported_at", "export_id", "__blk")
+    linked = blocks.select(*block_key,
+                           F.lag("__last").over(w_blocks).alias("__prev_block"),
+                           F.lag("export_id").over(w_blocks).alias("__prev_export"))
+    paired = local.join(linked, block_key).select(
         "ID_Ingreso",
-        F.lag("export_id").over(w).alias("export_id_anterior"),
+        F.when(F.col("__k") == 1, F.col("__prev_export")).otherwise(F.col("export_id"))
+        .alias("export_id_anterior"),
         "export_id",
-        F.lag("Monto_Poliza").over(w).alias("Monto_Anterior"),
-        F.col("Monto_Poliza").alias("Monto_Nuevo"),
-        F.lag("Metodo_Pago").over(w).alias("Metodo_Anterior"),
-        F.col("Metodo_Pago").alias("Metodo_Nuevo"),
-        F.row_number().over(w).alias("__k"),
-    )
+        F.when(F.col("__k") == 1, F.col("__prev_block.m")).otherwise(F.col("__m_prev")).alias("Monto_Anterior"),
+        "Monto_Nuevo",
+        F.when(F.col("__k") == 1, F.col("__prev_block.p")).otherwise(F.col("__p_prev")).alias("Metodo_Anterior"),
+        "Metodo_Nuevo",
+        ((F.col("__k") > 1) | F.col("__prev_block").isNotNull()).alias("__has_prev"))
     changed = ~F.col("Monto_Anterior").eqNullSafe(F.col("Monto_Nuevo")) | \
         ~F.col("Metodo_Anterior").eqNullSafe(F.col("Metodo_Nuevo"))
-    return paired.filter((F.col("__k") > 1) & changed).drop("__k")
+    return paired.filter(F.col("__has_prev") & changed).drop("__has_prev")

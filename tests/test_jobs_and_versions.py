@@ -145,3 +145,6 @@ def test_merge_and_change_log_match_pandas(spark, data_root):
                 want.add((int(ident), int(prev.export_id), int(cur.export_id)))
     log = {(r["ID_Ingreso"], r["export_id_anterior"], r["export_id"]) for r in catalog.export_change_log(spark, d).collect()}
     assert log == want
+    small_blocks = {(r["ID_Ingreso"], r["export_id_anterior"], r["export_id"])
+                    for r in versions.change_log(vers, block=3).collect()}
+    assert small_blocks == want
