@@ -27,6 +27,60 @@ def mean_of_known(c: str = AMOUNT) -> Column:
     return F.try_divide(F.sum(F.col(c)), F.count(F.col(c)))
 
 
+# Exact totals. Double sums depend on the order rows are added, which moves a
+# rounded mean across a half at times. Totals that get rounded are therefore
+# kept as exact decimal sums of the finite amounts, with NaN and infinities
+# counted apart (NaN, or both infinities, make the total NaN; one infinity
+# wins), and a double sum as fallback for amounts too large for the decimal.
+# Every part is a plain mergeable aggregate, so it also works as stream state.
+EXACT = "decimal(38,10)"
+_INF = float("inf")
+
+
+def total_parts(c: str, prefix: str) -> list[Column]:
+    x = F.col(c)
+    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(_INF)), x)
+    dec = finite.try_cast(EXACT)
+    return [
+        F.try_sum(dec).alias(f"{prefix}_dec"),
+        F.count(F.when(finite.isNotNull() & dec.isNull(), 1)).alias(f"{prefix}_wide"),
+        F.sum(finite).alias(f"{prefix}_dbl"),
+        F.count(finite).alias(f"{prefix}_n"),
+        F.count(F.when(F.isnan(x), 1)).alias(f"{prefix}_nan"),
+        F.count(F.when(x == F.lit(_INF), 1)).alias(f"{prefix}_pinf"),
+        F.count(F.when(x == F.lit(-_INF), 1)).alias(f"{prefix}_ninf"),
+    ]
+
+
+def _part(prefix: str, name: str) -> Column:
+    return F.col(f"{prefix}_{name}")
+
+
+def _special_total(prefix: str) -> Column:
+    nan, pinf, ninf = _part(prefix, "nan"), _part(prefix, "pinf"), _part(prefix, "ninf")
+    return (F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
+            .when(pinf > 0, F.lit(_INF)).when(ninf > 0, F.lit(-_INF)))
+
+
+def _exact_ok(prefix: str) -> Column:
+    return (_part(prefix, "wide") == 0) & (_part(prefix, "dec").isNotNull() | (_part(prefix, "n") == 0))
+
+
+def total_from_parts(prefix: str) -> Column:
+    """The total of the amounts; NULL when there are none."""
+    finite = F.when(_exact_ok(prefix), _part(prefix, "dec").cast("double")).otherwise(_part(prefix, "dbl"))
+    return F.coalesce(_special_total(prefix), finite)
+
+
+def rounded_mean_from_parts(prefix: str, scale: int = 2) -> Column:
+    """The total over the number of amounts, rounded half away from zero."""
+    values = _part(prefix, "n") + _part(prefix, "nan") + _part(prefix, "pinf") + _part(prefix, "ninf")
+    exact = F.round(F.try_divide(_part(prefix, "dec").cast("double"), _part(prefix, "n")), scale)
+    approx = F.round(F.try_divide(_part(prefix, "dbl"), _part(prefix, "n")), scale)
+    finite = F.when(_exact_ok(prefix), exact).otherwise(approx)
+    return F.when(values > 0, F.coalesce(_special_total(prefix), finite))
+
+
 def _year_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"Anio": F.year("Fecha_Registro"), "Mes": F.month("Fecha_Registro")})
 
@@ -342,11 +396,12 @@ def payment_method_counts(events: DataFrame) -> DataFrame:
 
 
 def insurer_amounts(events: DataFrame) -> DataFrame:
-    return (events.groupBy("Nombre_Aseguradora").agg(
-        F.count(F.lit(1)).alias("Cantidad_Polizas"),
-        total().alias("Monto_Total"),
-        F.round(mean_of_known(), 2).alias("Promedio_Monto"),
-    ).orderBy(F.col("Monto_Total").desc_nulls_last(), F.col("Nombre_Aseguradora").asc_nulls_first()))
+    """Rows, exact total and rounded mean amount per insurer, largest total first."""
+    agg = events.groupBy("Nombre_Aseguradora").agg(F.count(F.lit(1)).alias("Cantidad_Polizas"),
+                                                     *total_parts(AMOUNT, "m"))
+    return (agg.select("Nombre_Aseguradora", "Cantidad_Polizas", total_from_parts("m").alias("Monto_Total"),
+                       rounded_mean_from_parts("m").alias("Promedio_Monto"))
+            .orderBy(F.col("Monto_Total").desc_nulls_last(), F.col("Nombre_Aseguradora").asc_nulls_first()))
 
 
 def advisor_activity(events: DataFrame) -> DataFrame:
@@ -356,13 +411,18 @@ def advisor_activity(events: DataFrame) -> DataFrame:
 
 
 def amount_statistics(events: DataFrame) -> DataFrame:
+    """Count, exact sum and mean, least and greatest amount, rounded to 2 places."""
     m = F.col(AMOUNT)
-    return events.agg(
-        F.count(m).alias("Total_Polizas"),
-        F.round(F.sum(m), 2).alias("Suma_Total"),
-        F.round(F.avg(m), 2).alias("Promedio"),
-        F.round(F.min(m), 2).alias("Minimo"),
-        F.round(F.max(m), 2).alias("Maximo"),
+    agg = events.agg(F.count(m).alias("Total_Polizas"), *total_parts(AMOUNT, "m"),
+                     F.min(m).alias("__min"), F.max(m).alias("__max"))
+    exact_sum = F.when(_exact_ok("m"), F.round(_part("m", "dec"), 2).cast("double")).otherwise(
+        F.round(_part("m", "dbl"), 2))
+    return agg.select(
+        "Total_Polizas",
+        F.when(F.col("Total_Polizas") > 0, F.coalesce(_special_total("m"), exact_sum)).alias("Suma_Total"),
+        rounded_mean_from_parts("m").alias("Promedio"),
+        F.round("__min", 2).alias("Minimo"),
+        F.round("__max", 2).alias("Maximo"),
     )
 
 
@@ -566,22 +626,42 @@ PAYMENT_METHOD_COUNTS_SQL = _EVENTS + """
 SELECT Metodo_Pago, count(*) AS count FROM events GROUP BY 1
 ORDER BY count DESC, Metodo_Pago ASC NULLS FIRST"""
 
+def duck_total_parts(x: str) -> str:
+    """DuckDB aggregates matching ``total_parts``: exact sum of finite values and
+    counts of finite, NaN and infinite values."""
+    finite = f"CASE WHEN isnan({x}) OR isinf({x}) THEN NULL ELSE {x} END"
+    return (f"sum(CAST({finite} AS DECIMAL(38, 10))) AS m_dec, count({finite}) AS m_n, "
+            f"count(*) FILTER (WHERE isnan({x})) AS m_nan, "
+            f"count(*) FILTER (WHERE {x} = 'inf'::DOUBLE) AS m_pinf, "
+            f"count(*) FILTER (WHERE {x} = '-inf'::DOUBLE) AS m_ninf")
+
+
+_DUCK_SPECIAL = ("CASE WHEN m_nan > 0 OR (m_pinf > 0 AND m_ninf > 0) THEN 'nan'::DOUBLE "
+                 "WHEN m_pinf > 0 THEN 'inf'::DOUBLE WHEN m_ninf > 0 THEN '-inf'::DOUBLE END")
+DUCK_EXACT_TOTAL = f"coalesce({_DUCK_SPECIAL}, CAST(m_dec AS DOUBLE))"
+DUCK_ROUNDED_MEAN = (f"CASE WHEN m_n + m_nan + m_pinf + m_ninf > 0 THEN coalesce({_DUCK_SPECIAL}, "
+                     + _ROUND2.format(x="(CAST(m_dec AS DOUBLE) / m_n)") + ") END")
+
 INSURER_AMOUNTS_SQL = _EVENTS + f"""
-SELECT Nombre_Aseguradora, count(*) AS Cantidad_Polizas, sum(Monto_Poliza) AS Monto_Total,
-       {_ROUND2.format(x='sum(Monto_Poliza) / count(Monto_Poliza)')} AS Promedio_Monto
-FROM events GROUP BY 1"""
+, g AS (SELECT Nombre_Aseguradora, count(*) AS Cantidad_Polizas, {duck_total_parts('Monto_Poliza')}
+        FROM events GROUP BY 1)
+SELECT Nombre_Aseguradora, Cantidad_Polizas, {DUCK_EXACT_TOTAL} AS Monto_Total,
+       {DUCK_ROUNDED_MEAN} AS Promedio_Monto
+FROM g"""
 
 ADVISOR_ACTIVITY_SQL = _EVENTS + """
 SELECT Nombre_Asesor_Comercial, count(*) AS Cantidad_Polizas FROM events GROUP BY 1
 ORDER BY Cantidad_Polizas DESC, Nombre_Asesor_Comercial ASC NULLS FIRST"""
 
 AMOUNT_STATISTICS_SQL = _EVENTS + f"""
-SELECT count(Monto_Poliza) AS Total_Polizas,
-       {_ROUND2.format(x='sum(Monto_Poliza)')} AS Suma_Total,
-       {_ROUND2.format(x='avg(Monto_Poliza)')} AS Promedio,
-       {_ROUND2.format(x='min(Monto_Poliza)')} AS Minimo,
-       {_ROUND2.format(x='max(Monto_Poliza)')} AS Maximo
-FROM events"""
+, g AS (SELECT count(Monto_Poliza) AS Total_Polizas, {duck_total_parts('Monto_Poliza')},
+               min(Monto_Poliza) AS lo, max(Monto_Poliza) AS hi FROM events)
+SELECT Total_Polizas,
+       CASE WHEN Total_Polizas > 0 THEN coalesce({_DUCK_SPECIAL}, round(m_dec, 2)::DOUBLE) END AS Suma_Total,
+       {DUCK_ROUNDED_MEAN} AS Promedio,
+       {_ROUND2.format(x='lo')} AS Minimo,
+       {_ROUND2.format(x='hi')} AS Maximo
+FROM g"""
 
 _DESCRIBE_NUMERIC = ["ID_Ingreso", "Valor_Prima_Neta", "Valor_Gastos", "Monto_Poliza"]
 _DESCRIBE_TEXT = ["Nombre_Aseguradora", "Numero_Poliza", "Nombre_Asesor_Comercial", "Nombre_Cliente",
