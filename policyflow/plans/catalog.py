@@ -59,112 +59,140 @@ def event_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----- basic profile reports ------------------------------------------------------------------
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of each numeric and text column of the
+    basic-cleaned rows, to profile an export at a glance."""
     return reports.describe_columns(_basic(spark, tables_dir))
 
 
 def policies_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per insurer name as exported, most first: which insurers carry the book."""
     return reports.policies_by_insurer(_basic(spark, tables_dir))
 
 
 def amount_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount per payment method after the card relabel."""
     return reports.amount_by_payment_method(_basic(spark, tables_dir))
 
 
 def policies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per registration year-month in calendar order, unparsed dates first."""
     return reports.policies_by_month(_basic(spark, tables_dir))
 
 
 # ----- advanced profile reports ---------------------------------------------------------------
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, total and mean amount per registration year and month."""
     return reports.monthly_summary(_advanced(spark, tables_dir))
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cleaned client names with the largest total amount."""
     return reports.top_clients(_advanced(spark, tables_dir))
 
 
 def payment_method_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, total amount and share of all rows per payment method."""
     return reports.payment_method_share(_advanced(spark, tables_dir))
 
 
 def insurer_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, total and mean amount per insurer and registration month."""
     return reports.insurer_monthly_summary(_advanced(spark, tables_dir))
 
 
 def advisor_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total amount per sales advisor and registration month."""
     return reports.advisor_monthly_activity(_advanced(spark, tables_dir))
 
 
 def advisor_insurer_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total amount per sales advisor and insurer."""
     return reports.advisor_insurer_amounts(_advanced(spark, tables_dir))
 
 
 def payment_method_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total amount per registration month and payment method."""
     return reports.payment_method_by_month(_advanced(spark, tables_dir))
 
 
 def quarterly_summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, total and mean amount per registration year and quarter."""
     return reports.quarterly_summary_by_year(_advanced(spark, tables_dir))
 
 
 def monthly_summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rows and totals with a subtotal per year and a grand total."""
     return reports.monthly_summary_rollup(_advanced(spark, tables_dir))
 
 
 def insurer_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount per insurer and year with one column per calendar month."""
     return reports.insurer_month_pivot(_advanced(spark, tables_dir))
 
 
 def running_monthly_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals with the running total since the start of each year."""
     return reports.running_monthly_total(_advanced(spark, tables_dir))
 
 
 def month_over_month_change_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each insurer's monthly total beside the previous calendar month's and the change."""
     return reports.month_over_month_change_by_insurer(_advanced(spark, tables_dir))
 
 
 def insurer_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the insurers placed first to third by total amount, ties sharing a place."""
     return reports.insurer_rank_by_month(_advanced(spark, tables_dir))
 
 
 def top_clients_per_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per insurer, the five clients with the largest total amount."""
     return reports.top_clients_per_insurer(_advanced(spark, tables_dir))
 
 
 def top_advisors_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sales advisors with the largest total amount."""
     return reports.top_advisors_by_amount(_advanced(spark, tables_dir))
 
 
 def issue_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of days from policy issue to income registration in 30-day bins."""
     return reports.issue_lag_distribution(_advanced(spark, tables_dir))
 
 
 def negative_issue_lag_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries registered before their policy's issue date."""
     return reports.negative_issue_lag_entries(_advanced(spark, tables_dir))
 
 
 def issue_lag_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per insurer: entries with a known lag, mean, least and greatest lag, negative lags."""
     return reports.issue_lag_by_insurer(_advanced(spark, tables_dir))
 
 
 def premium_expense_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per insurer: total net premium, total expenses and expenses over premium."""
     return reports.premium_expense_by_insurer(_advanced(spark, tables_dir))
 
 
 def client_policy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: distinct policies, income entries and total amount."""
     return reports.client_policy_counts(_advanced(spark, tables_dir))
 
 
 def policy_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per policy number: entries, first and last registration, total amount, client spellings."""
     return reports.policy_installments(_advanced(spark, tables_dir))
 
 
 def policy_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy numbers whose entries disagree on insurer or client."""
     return reports.policy_number_conflicts(_advanced(spark, tables_dir))
 
 
 def insurer_amount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each insurer's share of all rows and of the total known amount."""
     return reports.insurer_amount_share(_advanced(spark, tables_dir))
 
 
@@ -176,18 +204,22 @@ def product_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----- event reports over the whole topic as one batch ----------------------------------------
 
 def payment_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages per payment method as sent, most first, the whole topic as one batch."""
     return reports.payment_method_counts(_events(spark, tables_dir))
 
 
 def insurer_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages, total and mean amount per insurer, largest total first."""
     return reports.insurer_amounts(_events(spark, tables_dir))
 
 
 def advisor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages per sales advisor, most first."""
     return reports.advisor_activity(_events(spark, tables_dir))
 
 
 def amount_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum, mean, least and greatest amount over the topic's messages."""
     return reports.amount_statistics(_events(spark, tables_dir))
 
 
@@ -234,26 +266,32 @@ def export_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----- data quality over policy_income --------------------------------------------------------
 
 def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that occur more than once with every field equal, and how often."""
     return quality.duplicate_entries(tables.policy_income(spark, tables_dir))
 
 
 def conflicting_entry_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry ids whose rows differ, such as corrected re-entries, with their amounts."""
     return quality.conflicting_entry_versions(tables.policy_income(spark, tables_dir))
 
 
 def insurer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insurer spellings that the advanced profile's character allow-list merges."""
     return quality.merged_spellings(tables.policy_income(spark, tables_dir), "Nombre_Aseguradora")
 
 
 def client_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client spellings that the advanced profile's character allow-list merges."""
     return quality.merged_spellings(tables.policy_income(spark, tables_dir), "Nombre_Cliente")
 
 
 def profile_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, rows where the basic and advanced profiles disagree."""
     return quality.profile_reconciliation(tables.policy_income(spark, tables_dir))
 
 
 def invalid_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per column and defect that the profiles cannot read: export quality."""
     return quality.invalid_field_counts(tables.policy_income(spark, tables_dir))
 
 
@@ -405,18 +443,23 @@ def message_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----- estimates, groups, forecasts -----------------------------------------------------------
 
 def approx_distinct_clients_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and a sketch estimate of distinct clients per insurer."""
     return estimates.approx_distinct_clients_by_insurer(_advanced(spark, tables_dir))
 
 
 def amount_quantiles_by_insurer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimates of the median, 90th and 99th percentile amount per insurer."""
     return estimates.amount_quantiles_by_insurer(_advanced(spark, tables_dir))
 
 
 def monthly_amount_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three monthly totals per insurer from a least-squares trend."""
     return estimates.monthly_amount_forecast(_advanced(spark, tables_dir))
 
 
 def policy_amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust z-scores of each entry's amount, premium, expenses and lag within its insurer and
+    product line."""
     return estimates.policy_amount_anomalies(_advanced(spark, tables_dir))
 
 
