@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.operators.joins import join_checked
+from policyflow.operators.joins import join_checked, join_on_keys
 from policyflow.operators.reports import product_line
 
 # Relative standard deviation of the HyperLogLog++ sketch behind the
@@ -54,7 +54,7 @@ def monthly_amount_forecast(df: DataFrame, horizon: int = 3, history_months: int
     window = span.select("Nombre_Aseguradora", "__last",
                          F.explode(F.sequence(F.col("__last") - (history_months - 1), F.col("__last")))
                          .alias("__m"))
-    filled = (window.join(monthly, ["Nombre_Aseguradora", "__m"], "left")
+    filled = (join_on_keys(window, monthly, ["Nombre_Aseguradora", "__m"], "left")
               .withColumn("__total", F.coalesce("__total", F.lit(0.0))))
     x = (F.col("__m") - F.col("__last")).cast("double")
     fit = filled.groupBy("Nombre_Aseguradora", "__last").agg(
@@ -93,12 +93,12 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
                         F.col(c).cast("double")) for c in measures}
     medians = keyed.groupBy(*group).agg(
         *[F.percentile_approx(finite[c], 0.5, QUANTILE_ACCURACY).alias(f"__med_{c}") for c in measures])
-    with_med = join_checked(keyed, medians, group, "left")
+    with_med = join_checked(keyed, medians, group, "left", null_safe=True)
     deviations = with_med.select(*group, *[F.abs(finite[c] - F.col(f"__med_{c}")).alias(f"__dev_{c}")
                                           for c in measures])
     mads = deviations.groupBy(*group).agg(
         *[F.percentile_approx(f"__dev_{c}", 0.5, QUANTILE_ACCURACY).alias(f"__mad_{c}") for c in measures])
-    scored = join_checked(with_med, mads, group, "left")
+    scored = join_checked(with_med, mads, group, "left", null_safe=True)
     cols = []
     for c, label in measures.items():
         scale = F.col(f"__mad_{c}") * 1.4826

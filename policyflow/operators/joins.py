@@ -13,8 +13,20 @@ from policyflow.session import materialize
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, as grouping treats NULL as a
+    group of its own; the key columns appear once, taken from ``left``."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    condition = None
+    for c in keys:
+        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
+        condition = term if condition is None else condition & term
+    return left.join(renamed, condition, how).drop(*[f"__r_{c}" for c in keys])
+
+
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 row_limit: int = BROADCAST_ROW_LIMIT, small_is_written: bool = False) -> DataFrame:
+                 row_limit: int = BROADCAST_ROW_LIMIT, small_is_written: bool = False,
+                 null_safe: bool = False) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is
     proven small.
 
@@ -22,10 +34,12 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     ``row_limit`` rows it is broadcast, so ``big`` is joined where it lies,
     without a shuffle. Above the limit the join is left to the planner (a
     shuffle join, with adaptive skew handling). Pass ``small_is_written``
-    when ``small`` already reads a written table.
+    when ``small`` already reads a written table, and ``null_safe`` when a
+    NULL key must match a NULL key.
     """
     if not small_is_written:
         small = materialize(small)
-    if small.count() <= row_limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    side = F.broadcast(small) if small.count() <= row_limit else small
+    if null_safe:
+        return join_on_keys(big, side, [on] if isinstance(on, str) else list(on), how)
+    return big.join(side, on, how)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyflow.operators.joins import join_on_keys
 from policyflow.schemas import SOURCE_COLUMNS
 
 VERSION_ORDER = ["exported_at", "export_id", "line_no"]
@@ -67,7 +68,7 @@ def change_log(versions: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
     linked = blocks.select(*block_key,
                            F.lag("__last").over(w_blocks).alias("__prev_block"),
                            F.lag("export_id").over(w_blocks).alias("__prev_export"))
-    paired = local.join(linked, block_key).select(
+    paired = join_on_keys(local, linked, block_key).select(
         "ID_Ingreso",
         F.when(F.col("__k") == 1, F.col("__prev_export")).otherwise(F.col("export_id"))
         .alias("export_id_anterior"),

@@ -12,3 +12,14 @@ def test_checked_join_paths_agree(spark):
     assert "Broadcast" in plan
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
     assert broadcast.filter("w IS NULL").count() == 1000
+
+
+def test_null_keys_match_in_key_join(spark):
+    from policyflow.operators.joins import join_on_keys
+
+    left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
+    right = spark.createDataFrame([(None, 10), ("a", 20)], "k string, w int")
+    got = {(r["k"], r["v"], r["w"]) for r in join_on_keys(left, right, ["k"]).collect()}
+    assert got == {(None, 1, 10), ("a", 2, 20)}
+    checked = join_checked(left, right, "k", "left", null_safe=True)
+    assert checked.filter("k IS NULL").first()["w"] == 10
