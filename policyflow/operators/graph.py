@@ -1,19 +1,10 @@
-"""Connected groups of client name spellings that share policy numbers.
-
-The graph links a name to each policy number it appears with; two names are
-in one group when a chain of shared policies joins them. Groups are found by
-min-label propagation with pointer jumping:
-
-1. every name starts labelled with itself;
-2. each policy takes the least label among its names, and each name the
-   least label among its policies (two partial aggregations);
-3. each name then takes its label's label, which halves long chains;
-4. repeat until no label changes.
-
-Labels only ever decrease and always name a member of the same group, so at
-the fixed point every name carries the least name of its group. Each round's
-labels are checkpointed to the shared checkpoint folder, which cuts lineage
-and survives lost executors.
+"""Connected groups, and client names grouped by shared policy numbers.
+
+Groups are found with the large-star and small-star steps of Kiveris et al.
+("Connected Components in MapReduce and Beyond", 2014). Each step links nodes
+to the least node they can see; the links shrink to one star per group, whose
+centre is the group's least node. The number of rounds grows with the logarithm
+of the longest chain, however its nodes are named.
 """
 
 from __future__ import annotations
@@ -21,40 +12,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.session import checkpoint_root, materialize
+from policyflow.session import remove_stage, write_stage
+
+
+def _centres(edges: DataFrame) -> DataFrame:
+    """Link every neighbour ``b`` of a node ``a`` to the least of them and ``a``."""
+    least = edges.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
+    return edges.join(least, F.col("a") == F.col("of")).select("a", "b", F.least("a", "least").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _centres(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
-class NoConvergence(RuntimeError):
-    """Raised when labels still change after the allowed number of rounds."""
+def _small_star(edges: DataFrame) -> DataFrame:
+    seen = _centres(edges)
+    return (seen.select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(seen.select("a", F.col("least").alias("b"))).where("a > b").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of an undirected graph: ``node`` and ``component``, its least node.
+
+    ``edges`` has two columns of one ordered type; NULLs and loops are left
+    out, as are nodes without any other edge. Every round is written to the
+    checkpoint folder, and the round before it is removed.
+    """
+    spark = edges.sparkSession
+    a, b = (F.col(f"`{x}`") for x in edges.columns)
+    current, path = write_stage(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                                .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "edges")
+    before = None
+    while True:
+        mark = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+        if mark == before or mark[0] == 0:
+            centres = current.select(F.col("b").alias("node")).distinct()
+            return (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .unionByName(centres.withColumn("component", F.col("node"))))
+        following, written = write_stage(_small_star(_large_star(current)), "edges")
+        remove_stage(spark, path)
+        current, path, before = following, written, mark
 
 
-def name_groups(pairs: DataFrame, names: DataFrame, max_rounds: int = 200) -> DataFrame:
+def name_groups(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Group label of every name.
 
-    ``pairs`` holds distinct (policy, name) links, ``names`` every node
-    (name). Returns (name, label) where label is the least name of the group.
+    ``pairs`` holds (policy, name) links, ``names`` every node (name).
+    Returns (name, label) where label is the least name of the group.
     """
-    checkpoint_root(pairs.sparkSession)
-    pairs = materialize(pairs)
-    labels = materialize(names.select("name", F.col("name").alias("label")))
-    for _ in range(max_rounds):
-        policy_label = (pairs.join(labels, "name")
-                        .groupBy("policy").agg(F.min("label").alias("plabel")))
-        offered = (pairs.join(policy_label, "policy")
-                   .groupBy("name").agg(F.min("plabel").alias("offer")))
-        step = (labels.join(offered, "name", "left")
-                .select("name", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("offer", "label")).alias("label")))
-        hop = step.select(F.col("name").alias("__via"), F.col("label").alias("__via_label"))
-        jumped = (step.join(hop, step["label"] == hop["__via"], "left")
-                  .select("name", "old",
-                          F.least(F.col("label"), F.coalesce(F.col("__via_label"), F.col("label"))).alias("label")))
-        new_labels = materialize(jumped)
-        changed = new_labels.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels.select("name", "label")
-        if changed == 0:
-            return labels
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
+    least = pairs.groupBy(F.col("policy").alias("of")).agg(F.min("name").alias("least"))
+    groups = connected_components(pairs.join(least, F.col("policy") == F.col("of")).select("name", "least"))
+    return (names.join(groups, F.col("name") == F.col("node"), "left")
+            .select("name", F.coalesce("component", "name").alias("label")))
 
 
 def client_identity_clusters(cleaned: DataFrame) -> DataFrame:

@@ -85,7 +85,18 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     The result has no lineage: a lost executor or a later action reads the
     files instead of recomputing the plan, and no executor memory is held.
     """
+    return write_stage(df, label)[0]
+
+
+def write_stage(df: DataFrame, label: str = "stage") -> tuple[DataFrame, str]:
+    """As :func:`materialize`, with the new table's folder, for :func:`remove_stage`."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`write_stage` made in this run and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

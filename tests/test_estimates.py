@@ -83,3 +83,18 @@ def test_identity_clusters_match_union_find(spark, folder):
         sizes[v] = sizes.get(v, 0) + 1
     for name, (group, size) in got.items():
         assert group == want[name] and size == sizes[group]
+
+
+def test_components_of_a_long_chain_in_the_hard_order(spark):
+    """The least name stands at one end and names descend from there."""
+    names = ["0", *(f"n{i:04d}" for i in range(1200, 0, -1))]
+    pairs = [(i, name) for i in range(len(names) - 1) for name in names[i:i + 2]] + [(-1, "alone")]
+    links = spark.createDataFrame(pairs, "policy long, name string")
+    got = {r["name"]: r["label"] for r in graph.name_groups(links, links.select("name").distinct()).collect()}
+    assert got == {**dict.fromkeys(names, "0"), "alone": "alone"}
+
+
+def test_components_leave_out_nulls_and_loops(spark):
+    edges = spark.createDataFrame([(3, 1), (1, 3), (3, 5), (7, 7), (None, 1), (9, 8), (9, 8)], "x long, y long")
+    assert sorted(map(tuple, graph.connected_components(edges).collect())) == [(1, 1), (3, 1), (5, 1), (8, 8), (9, 8)]
+    assert graph.connected_components(edges.where("x is null")).count() == 0
