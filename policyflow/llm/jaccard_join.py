@@ -220,7 +220,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets, exactly."""
+    """Sizes of the intersections of all pairs of two different sets, exactly; the diagonal has no meaning."""
     n = len(sets)
     values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(x) for x in sets])
     order = np.argsort(values, kind="stable")
