@@ -6,6 +6,7 @@ All texts, chat turns and personal data here are made up for the tests.
 from __future__ import annotations
 
 import collections
+import hashlib
 import random
 import re
 
@@ -181,3 +182,13 @@ def test_document_lengths_across_blocks(spark, tmp_path, block):
     got = token_counts.document_lengths(spark, str(tmp_path), 9, block_bytes=block)
     assert sorted((int(r["file"][-5]), r["document"], r["start"], r["n_tokens"], r["ended"]) for r in got.collect()) == [
         (0, 0, 0, 2, True), (0, 1, 3, 0, True), (0, 2, 4, 1, True), (1, 0, 0, 7, False), (2, 0, 0, 0, True)]
+
+
+def test_private_data_digests(spark, tmp_path):
+    rows = [(1, "Mail a@b.cd or +1 (212) 555-7713, a@b.cd"), (2, None), (None, "none")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in private_data.document_private_data(spark, str(tmp_path)).collect()}
+    listed = "email:5:11,phone:15:32,email:34:40"
+    assert (got[1]["n_email"], got[1]["n_phone"], got[1]["n_card"], got[1]["spans"]) == (2, 1, 0, listed)
+    assert got[1]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+    assert (got[2]["spans"], got[None]["n_email"]) == ("", 0)
