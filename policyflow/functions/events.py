@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from policyflow.functions.numbers import parse_number_or_zero
 from policyflow.schemas import AMOUNT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, SOURCE_COLUMNS
@@ -31,9 +32,25 @@ def normalize_event(df: DataFrame, clock: Column | None = None) -> DataFrame:
 
 
 def encode_event(df: DataFrame) -> Column:
-    """UTF-8 JSON bytes of an event row with all twelve keys present."""
-    body = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
-    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+    """UTF-8 JSON bytes of an event row with all twelve keys present.
+
+    NaN and infinite amounts are written as bare numbers, as they are read.
+    """
+    body = F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})
+    bare = F.regexp_replace(body, f'("(?:{"|".join(AMOUNT_COLUMNS)})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.encode(bare, "UTF-8")
+
+
+def json_object(value: Column, schema: StructType | str) -> Column:
+    """A message parsed as ``schema`` if it is exactly one JSON object, else NULL.
+
+    White space around the object is allowed; other text, further objects and
+    single quotes are not.
+    """
+    text = value.cast("string")
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(alone) == 1), F.get(alone, F.lit(0)))
 
 
 def decode_event(value: Column) -> Column:
@@ -43,7 +60,11 @@ def decode_event(value: Column) -> Column:
     non-number in an amount gives NULL in that field only, and anything that
     is not one JSON object gives NULL in every field.
     """
-    return F.from_json(value.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    event = json_object(value, EVENT_SCHEMA)
+    for name in AMOUNT_COLUMNS:  # the parser takes a quoted "NaN" for a number
+        quoted = ~F.isnan(event[name]) & (F.abs(event[name]) != float("inf")) | ~value.cast("string").rlike(f'"{name}"\\s*:\\s*"')
+        event = event.withField(name, F.when(quoted, event[name]))
+    return event
 
 
 def decoded_fields(alias: str = "event") -> list[Column]:

@@ -23,7 +23,7 @@ def approx_distinct_clients_by_insurer(df: DataFrame) -> DataFrame:
     """Rows (exact) and an estimate of distinct client names per insurer."""
     return df.groupBy("Nombre_Aseguradora").agg(
         F.count(F.lit(1)).alias("Filas"),
-        F.approx_count_distinct("Nombre_Cliente", DISTINCT_RSD).alias("Clientes_Aprox"),
+        F.least(F.count(F.lit(1)), F.approx_count_distinct("Nombre_Cliente", DISTINCT_RSD)).alias("Clientes_Aprox"),
     )
 
 
@@ -37,25 +37,25 @@ def amount_quantiles_by_insurer(df: DataFrame) -> DataFrame:
                       F.col("__q")[1].alias("P90"), F.col("__q")[2].alias("P99"))
 
 
-def monthly_amount_forecast(df: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
+def monthly_amount_forecast(df: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` monthly totals per insurer.
 
-    Each insurer's monthly totals over its last ``history_months`` months
-    (months without rows count as 0) are fitted with a least-squares line
-    (``regr_slope``/``regr_intercept``); the line is extended past the last
-    month. Only finite totals enter the fit.
+    Each insurer's monthly totals from its first month to its last (months
+    without rows count as 0) are fitted with a least-squares line
+    (``regr_slope``/``regr_intercept``), which is extended past the last
+    month. Months whose total is unknown, NaN or infinite are left out.
     """
     dated = df.filter(F.col("Fecha_Registro").isNotNull()).withColumn(
         "__m", F.year("Fecha_Registro") * 12 + F.month("Fecha_Registro") - 1)
     monthly = dated.groupBy("Nombre_Aseguradora", "__m").agg(F.sum("Monto_Poliza").alias("__total"))
-    monthly = monthly.filter(F.col("__total").isNotNull() & ~F.isnan("__total")
-                             & (F.abs("__total") != F.lit(float("inf"))))
-    span = monthly.groupBy("Nombre_Aseguradora").agg(F.max("__m").alias("__last"))
+    usable = F.col("__total").isNotNull() & ~F.isnan("__total") & (F.abs("__total") != F.lit(float("inf")))
+    monthly = monthly.withColumn("__usable", usable)
+    span = monthly.groupBy("Nombre_Aseguradora").agg(F.min("__m").alias("__first"), F.max("__m").alias("__last"))
     window = span.select("Nombre_Aseguradora", "__last",
-                         F.explode(F.sequence(F.col("__last") - (history_months - 1), F.col("__last")))
+                         F.explode(F.sequence("__first", "__last"))
                          .alias("__m"))
     filled = (join_on_keys(window, monthly, ["Nombre_Aseguradora", "__m"], "left")
-              .withColumn("__total", F.coalesce("__total", F.lit(0.0))))
+              .where(F.coalesce("__usable", F.lit(True))).withColumn("__total", F.coalesce("__total", F.lit(0.0))))
     x = (F.col("__m") - F.col("__last")).cast("double")
     fit = filled.groupBy("Nombre_Aseguradora", "__last").agg(
         F.regr_slope("__total", x).alias("Pendiente"),
@@ -81,9 +81,9 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
     Scores are robust z-scores: (value - median) / (1.4826 * MAD), where the
     median and the median absolute deviation come from Spark's quantile
     sketch per (insurer, product). The per-group statistics (one row per
-    group) join the entries through a size-checked broadcast, so the entries
-    are never shuffled. The entry's score is its largest absolute
-    score; ``Atipico`` marks scores above ``threshold``.
+    group) are joined to the entries. The entry's score is its largest
+    absolute score, infinite for an infinite value; ``Atipico`` marks scores
+    above ``threshold``.
     """
     measures = {"Monto_Poliza": "Monto", "Valor_Prima_Neta": "Prima", "Valor_Gastos": "Gastos",
                 "Dias_Entre_Expedicion_Registro": "Desfase"}
@@ -102,7 +102,9 @@ def policy_amount_anomalies(df: DataFrame, threshold: float = 3.5) -> DataFrame:
     cols = []
     for c, label in measures.items():
         scale = F.col(f"__mad_{c}") * 1.4826
-        cols.append(F.when(scale > 0, (finite[c] - F.col(f"__med_{c}")) / scale).alias(f"Z_{label}"))
+        value = F.col(c).cast("double")
+        cols.append(F.when(F.abs(value) == float("inf"), value)
+                    .when(scale > 0, (finite[c] - F.col(f"__med_{c}")) / scale).alias(f"Z_{label}"))
     out = scored.select("ID_Ingreso", "Numero_Poliza", *group, *measures.keys(), *cols)
     zs = [F.abs(F.col(f"Z_{label}")) for label in measures.values()]
     worst = F.greatest(*[F.coalesce(z, F.lit(0.0)) for z in zs])

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from policyflow.session import materialize
 
-# Row bound under which a checked side is broadcast; beyond it the join
-# shuffles. The sides checked here are narrow (keys plus a few statistics or
-# a header), so this keeps a broadcast table in the tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL, as grouping treats NULL as a
@@ -24,22 +19,17 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(renamed, condition, how).drop(*[f"__r_{c}" for c in keys])
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 row_limit: int = BROADCAST_ROW_LIMIT, small_is_written: bool = False,
-                 null_safe: bool = False) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is
-    proven small.
+def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
+                 small_is_written: bool = False, null_safe: bool = False) -> DataFrame:
+    """Join ``big`` with a side whose size is only known once it is made.
 
-    ``small`` is written to the checkpoint folder and counted first; under
-    ``row_limit`` rows it is broadcast, so ``big`` is joined where it lies,
-    without a shuffle. Above the limit the join is left to the planner (a
-    shuffle join, with adaptive skew handling). Pass ``small_is_written``
-    when ``small`` already reads a written table, and ``null_safe`` when a
-    NULL key must match a NULL key.
+    ``small`` is written to the checkpoint folder first, so Spark knows its
+    bytes and broadcasts it only within its own limit. Pass
+    ``small_is_written`` when ``small`` already reads a written table, and
+    ``null_safe`` when a NULL key must match a NULL key.
     """
     if not small_is_written:
         small = materialize(small)
-    side = F.broadcast(small) if small.count() <= row_limit else small
     if null_safe:
-        return join_on_keys(big, side, [on] if isinstance(on, str) else list(on), how)
-    return big.join(side, on, how)
+        return join_on_keys(big, small, [on] if isinstance(on, str) else list(on), how)
+    return big.join(small, on, how)

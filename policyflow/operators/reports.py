@@ -169,7 +169,7 @@ def payment_method_share(df: DataFrame) -> DataFrame:
     per_method = df.groupBy("Metodo_Pago").agg(F.count(F.lit(1)).alias("Cantidad"),
                                                total().alias("Monto_Total"))
     all_rows = F.sum("Cantidad").over(Window.partitionBy())
-    return per_method.withColumn("Porcentaje", F.round(F.col("Cantidad") / all_rows * 100, 2))
+    return per_method.withColumn("Porcentaje", F.round(F.col("Cantidad") * 100 / all_rows, 2))
 
 
 def insurer_monthly_summary(df: DataFrame) -> DataFrame:
@@ -358,8 +358,8 @@ def insurer_amount_share(df: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     return per.select(
         "Nombre_Aseguradora", "Cantidad", "Monto_Total",
-        F.round(F.col("Cantidad") / F.sum("Cantidad").over(everything) * 100, 2).alias("Pct_Filas"),
-        F.round(F.try_divide(F.col("Monto_Total"), F.sum("Monto_Total").over(everything)) * 100, 2)
+        F.round(F.col("Cantidad") * 100 / F.sum("Cantidad").over(everything), 2).alias("Pct_Filas"),
+        F.round(F.try_divide(F.col("Monto_Total") * 100, F.sum("Monto_Total").over(everything)), 2)
         .alias("Pct_Monto"),
     )
 

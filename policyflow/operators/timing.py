@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyflow.functions.events import json_object
 from policyflow.functions.dates import parse_event_time
 
 
@@ -12,15 +13,13 @@ def with_delay(messages: DataFrame) -> DataFrame:
     """Topic records with the decoded event time (hora_evento, UTC), whether
     the value is one JSON object, and Retraso_Segundos: arrival minus event
     time in seconds, to the microsecond."""
-    text = F.col("value").cast("string")
     # One parse per message: the key/value map gives both the event time
     # text and whether the value is a JSON object at all.
-    fields = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
-    parsed = messages.select("partition", "offset", "timestamp",
-                             fields.alias("__f"), F.trim(text).startswith("{").alias("__brace"))
+    fields = json_object(F.col("value"), "map<string,string>")
+    parsed = messages.select("partition", "offset", "timestamp", fields.alias("__f"))
     hora = parse_event_time(F.col("__f")["timestamp"])
     delay = (F.unix_micros(F.col("timestamp")) - F.unix_micros(hora)) / F.lit(1_000_000.0)
-    is_object = F.coalesce(F.col("__f").isNotNull() & F.col("__brace"), F.lit(False))
+    is_object = F.col("__f").isNotNull()
     return parsed.select("partition", "offset", "timestamp", hora.alias("hora_evento"),
                          is_object.alias("es_objeto"), delay.alias("Retraso_Segundos"))
 

@@ -19,19 +19,22 @@ def write_parquet_partitioned(df: DataFrame, path: str, columns: list[str]) -> N
     df.write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
+#: CSV options that keep quotes and the white space at a field's edges.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_single_file(df: DataFrame, path: str) -> None:
     """Overwrite a folder with one UTF-8 CSV file with header and ISO dates.
 
     One file means one writing task: meant for small exports, not for a
     table at full scale (use ``write_csv_report`` there).
     """
-    (df.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("escape", '"').csv(path))
+    df.coalesce(1).write.mode("overwrite").option("header", True).options(**EXACT_TEXT).csv(path)
 
 
 def write_csv_report(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite a CSV folder, one file per task."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    df.write.mode("overwrite").option("header", header).options(**EXACT_TEXT).csv(path)
 
 
 def register_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:

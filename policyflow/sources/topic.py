@@ -8,6 +8,7 @@ transport; the folder transport needs nothing beyond Spark.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,35 +58,55 @@ def read_batch(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
     """Read everything the topic holds now, as a bounded DataFrame."""
     if cfg.transport == "kafka":
         return (spark.read.format("kafka").option("kafka.bootstrap.servers", cfg.servers)
-                .option("subscribe", cfg.topic).option("startingOffsets", "earliest").load())
+                .option("subscribe", cfg.topic).option("startingOffsets", "earliest").options(**cfg.options).load())
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(cfg.path)
 
 
+#: Records that one task writes to a segment.
+FILE_ROWS = 500_000
+
+
 def write_segments(records: DataFrame, path: str, segments: int) -> TopicConfig:
-    """Lay topic records out as a folder of ``segments`` time-ordered files.
+    """Lay topic records out as a folder of time-ordered segments, one per micro-batch.
 
-    Records are range-partitioned by arrival time, as a log is cut into
-    segments, so each file (and so each micro-batch) covers one stretch of
-    time. The folder then serves as the offline transport of the topic.
+    Segments are written one after another, as the stream reads files in the
+    order of their modification times. Each covers one stretch of arrival
+    times and consists of equally many files, as many as its records need.
     """
-    (records.select(*[F.col(f.name) for f in TOPIC_RECORD_SCHEMA.fields])
-     .repartitionByRange(segments, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.mode("overwrite").parquet(path))
-    return TopicConfig(transport="folder", path=path)
+    ordered = records.select(*[F.col(f.name) for f in TOPIC_RECORD_SCHEMA.fields])
+    at = F.unix_micros("timestamp")
+    marks = [i / segments for i in range(1, segments)]
+    row = ordered.agg(F.count("*").alias("rows"), F.percentile_approx(at, F.array(*map(F.lit, marks)), 10_000).alias("cuts")
+                      if marks else F.array().alias("cuts")).first()
+    files = max(1, -(-row["rows"] // (segments * FILE_ROWS)))
+    cuts = [None, *sorted(set(row["cuts"] or [])), None]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        part = ordered
+        if low is not None:
+            part = part.where(at > low)
+        if high is not None:
+            part = part.where((at <= high) | at.isNull() if low is None else at <= high)
+        part.repartition(files).sortWithinPartitions("timestamp", "partition", "offset").write.mode("append").parquet(path)
+    return TopicConfig(transport="folder", path=path, files_per_batch=files)
 
 
 def publish(messages: DataFrame, cfg: TopicConfig) -> None:
     """Publish one message per row of ``messages`` (columns key, value).
 
-    Kafka assigns partitions and offsets; the folder transport appends a
-    Parquet file set holding key, value and topic name.
+    Kafka assigns partitions and offsets. The folder transport appends full
+    topic records: a task's messages form a partition, and offsets go on from
+    the publish time, so they grow from one call to the next.
     """
     out = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
     if cfg.transport == "kafka":
         (out.write.format("kafka").option("kafka.bootstrap.servers", cfg.servers)
-         .option("topic", cfg.topic).save())
+         .option("topic", cfg.topic).options(**cfg.options).save())
     elif cfg.transport == "folder":
-        out.withColumn("topic", F.lit(cfg.topic)).write.mode("append").parquet(cfg.path)
+        began = time.time_ns() // 1000
+        place = F.monotonically_increasing_id()
+        out.select("key", "value", F.lit(cfg.topic).alias("topic"), F.shiftright(place, 33).cast("int").alias("partition"),
+                   (F.lit(began) + place.bitwiseAND((1 << 33) - 1)).alias("offset"),
+                   F.timestamp_micros(F.lit(began)).alias("timestamp"), F.lit(0).alias("timestampType")) \
+           .write.mode("append").parquet(cfg.path)
     else:
         raise ValueError(f"unknown transport {cfg.transport!r}")

@@ -1,16 +1,20 @@
-"""The size-checked join gives the same rows whether or not it broadcasts."""
+"""Joins against a written side give the same rows whichever way Spark joins them."""
 
 from policyflow.operators.joins import join_checked
 
 
-def test_checked_join_paths_agree(spark):
+def test_join_paths_agree(spark):
     big = spark.range(0, 5000).selectExpr("id % 50 AS k", "id AS v")
     small = spark.range(0, 40).selectExpr("id AS k", "id * 10 AS w")
     broadcast = join_checked(big, small, "k", "left")
-    shuffled = join_checked(big, small, "k", "left", row_limit=0)
-    plan = broadcast._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(join_checked(big, small, "k", "left").collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(broadcast.collect(), key=str) == shuffled
     assert broadcast.filter("w IS NULL").count() == 1000
 
 
