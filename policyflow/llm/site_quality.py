@@ -1,7 +1,7 @@
 """Document quality from the text and from the site it comes from.
 
-A logistic classifier on the shape of the text gives each document its own
-evidence. Grouped aggregation turns that evidence into a good share per host
+A logistic classifier on the shape of the text, and on words that mark toxic
+documents, gives each document its own evidence. Grouped aggregation turns that evidence into a good share per host
 and per path of a host, each shrunk towards the level above: a site with few
 documents stays near the overall share, a large one speaks for itself. How
 strongly to shrink is estimated from how much sites differ (empirical Bayes).
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import os
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field, replace
 from itertools import islice
 from operator import eq
 
@@ -25,12 +26,20 @@ from policyflow.session import materialize
 
 #: The classifier is fitted to at most so many labelled documents, drawn by a hash of their ids.
 LABELLED_DOCUMENTS = 20_000
+#: At most so many words mark toxic documents; those with the strongest evidence count.
+TOXIC_WORDS = 10_000
 #: Least probability of being good for a document to stay.
 LEAST_QUALITY = 0.5
 
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SIGNS = rb"#*$%&|<>!=_~^{}[]\/@+"
 DIGITS = b"0123456789"
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def distinct_words(text: str | None) -> set[str]:
+    """Runs of letters in lower case. NULL has none."""
+    return set(_WORD.findall((text or "").lower()))
 
 
 def text_features(text: str | None) -> tuple[float, ...]:
@@ -50,36 +59,53 @@ def text_features(text: str | None) -> tuple[float, ...]:
             10 * repeated / max(len(words), 1))
 
 
+def features(text: str | None, toxic_words: dict[str, float]) -> tuple[float, ...]:
+    """Shape of a text and, from 0 to 10, the evidence of the toxic words in it."""
+    evidence = sum(toxic_words[word] for word in distinct_words(text) & toxic_words.keys()) if toxic_words else 0.0
+    return (*text_features(text), min(evidence, 10.0))
+
+
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression on :func:`text_features`."""
+    """Logistic regression on :func:`text_features` and the evidence of toxic words.
+
+    ``toxic_words`` has the log-likelihood ratio of each word that marks toxic documents.
+    """
 
     bias: float
     weights: tuple[float, ...]
+    toxic_words: dict[str, float] = field(default_factory=dict)
 
     def log_odds(self, text: Column) -> Column:
         """The classifier's evidence for a column of texts, between -15 and 15; blank texts get -15."""
 
         def scored(texts: pd.Series) -> pd.Series:
-            odds = self.bias + np.array([text_features(x) for x in texts]).reshape(len(texts), -1) @ np.array(self.weights)
+            rows = np.array([features(x, self.toxic_words) for x in texts]).reshape(len(texts), len(self.weights))
+            odds = self.bias + rows @ np.array(self.weights)
             blank = np.array([not x or x.isspace() for x in texts], bool)
             return pd.Series(np.where(blank, -15.0, np.clip(odds, -15, 15)))
 
         return F.pandas_udf(scored, "double")(text)
 
 
-def fit_logistic(features: np.ndarray, good: np.ndarray, penalty: float = 1e-2, steps: int = 40) -> TextClassifier:
+def fit_logistic(features: np.ndarray, good: np.ndarray, penalty: float = 1e-2, steps: int = 100) -> TextClassifier:
     """Penalised maximum likelihood by Newton's method. Without both labels, the bias alone is fitted."""
     rows = np.column_stack([np.ones(len(good)), features])
     weights = np.zeros(rows.shape[1])
+
+    def loss(x: np.ndarray) -> float:
+        odds = rows @ x
+        return float(np.logaddexp(0, odds).sum() - good @ odds + penalty / 2 * x @ x)
+
     if 0 < good.sum() < len(good):
-        shrink = np.full(len(weights), penalty)
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            slope = rows.T @ (good - p) - shrink * weights
-            curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(shrink)
+            slope = rows.T @ (good - p) - penalty * weights
+            curve = (rows * (p * (1 - p))[:, None]).T @ rows + penalty * np.eye(len(weights))
             step = np.linalg.solve(curve, slope)
-            weights += np.clip(step, -5, 5)
+            while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-6:
+                step /= 2  # a full step may overshoot where the labels are nearly separable
+            weights += step
             if np.abs(step).max() < 1e-6:
                 break
     elif len(good):
@@ -87,23 +113,59 @@ def fit_logistic(features: np.ndarray, good: np.ndarray, penalty: float = 1e-2,
     return TextClassifier(float(weights[0]), tuple(map(float, weights[1:])))
 
 
+def find_toxic_words(labelled: DataFrame, most: int = TOXIC_WORDS) -> dict[str, float]:
+    """Words that stand in toxic documents more often than chance has it, with their log-likelihood ratios.
+
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). Near copies agree on three
+    MinHash values of their words and are counted once, or else every rare
+    word of a toxic text with many copies would look toxic. A word counts when
+    chance would give less than one such word in the whole vocabulary.
+    """
+
+    def listed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: list(distinct_words(x)))
+
+    words = labelled.select("toxic", F.pandas_udf(listed, "array<string>")("text").alias("words"))
+    sketch = [F.array_min(F.transform("words", lambda word, i=i: F.xxhash64(F.lit(i), word))).alias(f"least{i}") for i in range(3)]
+    texts = materialize(words.select("toxic", "words", *sketch).dropDuplicates(["toxic", *(f"least{i}" for i in range(3))]), "words")
+    seen = texts.agg(F.count("*").alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    if not 0 < seen["toxic"] < seen["all"]:
+        return {}
+    counts = materialize(texts.select("toxic", F.explode("words").alias("word"))
+                         .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")), "word-counts")
+    overall, share = seen["toxic"] / seen["all"], F.col("toxic") / F.col("n")
+    clean = F.col("n") - F.col("toxic")
+    surprise = F.col("toxic") * F.log(share / overall) + F.when(clean > 0, clean * F.log((1 - share) / (1 - overall))).otherwise(0.0)
+    ratio = F.log((F.col("toxic") + 0.5) / (seen["toxic"] + 1)) - F.log((clean + 0.5) / (seen["all"] - seen["toxic"] + 1))
+    marked = counts.where((F.col("toxic") > clean) & (surprise > math.log(max(counts.count(), 1)) + 1))
+    return {row["word"]: row["ratio"] for row in marked.select("word", ratio.alias("ratio"), surprise.alias("surprise"))
+            .orderBy(F.desc("surprise"), "word").limit(most).collect()}
+
+
 def train_classifier(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> TextClassifier:
-    """Fit the text classifier to labelled documents: ``labels`` has doc_id and quality (0 or 1).
+    """Fit the text classifier to labelled documents: ``labels`` has doc_id, quality and, if known, toxic (0 or 1).
 
-    Labels without an id or a quality are left out, and an id labelled both
-    ways counts as 0. At most ``most`` labels and their features reach the driver.
+    A document is good when its quality is 1 and it is not toxic. Labels
+    without an id or a quality are left out, NULL counts as not toxic, and an
+    id labelled both ways as bad and toxic. Rows that share an id give one
+    text. At most ``most`` labels and their features reach the driver.
     """
-    drawn = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    toxic = F.coalesce("toxic", F.lit(0)) if "toxic" in labels.columns else F.lit(0)
+    drawn = (labels.where("doc_id is not null and quality is not null")
+             .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max(toxic).alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    labelled = materialize(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most ``most`` small rows
+                           .groupBy("doc_id", "quality", "toxic").agg(F.max("text").alias("text")), "labelled")
+    toxic_words = find_toxic_words(labelled)
 
     def features_of(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features)
+        return texts.map(lambda x: features(x, toxic_words))
 
-    features = F.pandas_udf(features_of, "array<double>")
-    rows = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most ``most`` pairs of numbers
-            .select("good", features("text").alias("x")).limit(2 * most).collect())
-    width = len(text_features(None))
-    return fit_logistic(np.array([r["x"] for r in rows]).reshape(len(rows), width), np.array([r["good"] for r in rows], float))
+    good = (F.col("quality") > 0) & (F.col("toxic") == 0)
+    rows = labelled.select(good.alias("good"), F.pandas_udf(features_of, "array<double>")("text").alias("x")).collect()
+    width = len(features(None, {}))
+    fitted = fit_logistic(np.array([r["x"] for r in rows]).reshape(len(rows), width), np.array([r["good"] for r in rows], float))
+    return replace(fitted, toxic_words=toxic_words)
 
 
 def _strength(groups: DataFrame, overall: Column | float) -> float:

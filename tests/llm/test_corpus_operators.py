@@ -74,6 +74,29 @@ def test_quality_tells_held_out_documents_apart(spark):
     assert site_quality.keep_good(rows.limit(0), labels).count() == 0
 
 
+def test_toxic_documents_go(spark):
+    """The insults are made-up words, one in each toxic text; every tenth text has 30 near copies."""
+    def text(i: int) -> str:
+        return f"{_words(40, i)} {['zaxqua', 'vuxqui'][i % 2]} {_words(40, 500 + i)}" if i % 5 == 0 else _words(80, i)
+
+    rows = [(i, text(i), "en", "s", "x") for i in range(400)]
+    rows += [(1000 + 100 * i + j, f"{text(i)} end{j}", "en", "s", "x") for i in range(0, 50, 10) for j in range(30)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    labels = spark.createDataFrame([(r[0], 1, int("xqu" in r[1])) for r in rows if r[0] < 200 or r[0] >= 1000],
+                                   "doc_id long, quality int, toxic int")
+    assert site_quality.train_classifier(documents, labels).toxic_words.keys() == {"zaxqua", "vuxqui"}
+    kept = {r["doc_id"] for r in site_quality.keep_good(documents, labels).collect()}
+    assert kept == {r[0] for r in rows if "xqu" not in r[1]}
+
+
+def test_logistic_fit_of_separable_labels():
+    chance = np.random.default_rng(2)
+    good = np.arange(400) % 8 > 0
+    features = np.column_stack([np.where(good, 0.01, 2.5) + chance.random(400) / 100, chance.normal(5, 1, 400)])
+    fitted = site_quality.fit_logistic(features, good.astype(float))
+    assert ((fitted.bias + features @ np.array(fitted.weights) > 0) == good).all()
+
+
 def test_near_duplicates_match_brute_force(spark, documents):
     rows = documents.collect()
     sets = {}
