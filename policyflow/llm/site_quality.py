@@ -122,10 +122,8 @@ def find_toxic_words(labelled: DataFrame, most: int = TOXIC_WORDS) -> dict[str,
     chance would give less than one such word in the whole vocabulary.
     """
 
-    def listed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: list(distinct_words(x)))
-
-    words = labelled.select("toxic", F.pandas_udf(listed, "array<string>")("text").alias("words"))
+    letters = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
+    words = labelled.select("toxic", F.array_distinct(letters).alias("words"))
     sketch = [F.array_min(F.transform("words", lambda word, i=i: F.xxhash64(F.lit(i), word))).alias(f"least{i}") for i in range(3)]
     texts = materialize(words.select("toxic", "words", *sketch).dropDuplicates(["toxic", *(f"least{i}" for i in range(3))]), "words")
     seen = texts.agg(F.count("*").alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
