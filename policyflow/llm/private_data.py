@@ -35,7 +35,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+_TOKEN = re.compile(r"(?<!\S)(?:(?P<area>(?:\+[0-9]{1,3} )?\([0-9]{2,3}\) ?)[0-9]{3}[0-9.-]*+(?![\w@/])|[^\s0-9@]*+[0-9@]\S*)")
 _EDGE = "\"'()[]{}<>,;:.!?*#$%&|=/\\"
 
 Span = tuple[str, int, int]
@@ -89,8 +89,9 @@ class SkipChainCRF:
     def features(token: str) -> tuple[str, ...]:
         digits = sum(map(str.isdigit, token))
         shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: f"{min(len(m[0]), 20)}n", token))
-        return ("any", f"shape {shape[:24]}", f"digits {min(digits, 20)}", f"letters {any(map(str.isalpha, token))}",
-                f"at {'@' in token}")
+        letters = any(map(str.isalpha, token))
+        card = not letters and 14 <= digits <= 19 and _luhn("".join(re.findall("[0-9]", token)))
+        return ("any", f"shape {shape[:24]}", f"digits {min(digits, 20)}", f"letters {letters}", f"at {'@' in token}", f"card {card}")
 
     @staticmethod
     def edges(tokens: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
@@ -177,11 +178,14 @@ class SkipChainCRF:
 
 
 def _tokens(text: str) -> list[tuple[str, int, int]]:
-    """Tokens with a digit or an at sign, without the punctuation around them."""
+    """Tokens with a digit or an at sign, without the punctuation around them.
+
+    A number that follows its area code in brackets is one token with it.
+    """
     found = []
     for match in _TOKEN.finditer(text):
         token = match[0].rstrip(_EDGE)
-        start = match.end() - len(match[0].lstrip(_EDGE))
+        start = match.start() if match["area"] else match.end() - len(match[0].lstrip(_EDGE))
         token = token[start - match.start():]
         if token:
             found.append((token, start, start + len(token)))
@@ -203,22 +207,34 @@ def _covered(tokens: list[tuple[str, int, int]], spans: list[Span]) -> dict[int,
 
 
 def training_texts(count: int = 800, seed: int = 11) -> list[tuple[list[tuple[str, int, int]], list[int]]]:
-    """Labelled tokens of texts made up for training: personal data, its short forms, and other numbers."""
+    """Labelled tokens of texts made up for training: personal data, its short forms, and other numbers.
+
+    Some texts give a card or phone number only in forms that no pattern finds.
+    """
     chance = random.Random(seed)
 
     def digits(n: int) -> str:
         return "".join(chance.choices("0123456789", k=n))
 
+    def number(length: int, card: bool) -> str:
+        """Digits that pass the check of card numbers, or do not."""
+        first = digits(length - 1)
+        return first + chance.choice([x for x in "0123456789" if _luhn(first + x) == card])
+
     def other() -> str:
-        return chance.choice([str(chance.randint(1, 99)), digits(4), f"{digits(2)}.{digits(2)}", f"{digits(4)}-{digits(2)}-{digits(2)}",
-                              digits(chance.randint(5, 19)), f"{digits(3)}-{digits(4)}", f"v{digits(1)}.{digits(1)}.{digits(2)}",
+        return chance.choice([f"{int('1' + digits(chance.randint(3, 12))):,}", f"{digits(4)}-{digits(4)}",
+                              f"{digits(4)}-{digits(2)}-{digits(2)}T{digits(2)}:{digits(2)}", f"{digits(2)}/{digits(2)}/{digits(4)}",
+                              f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"{digits(5)}-{digits(5)}",
+                              "-".join(digits(chance.randint(1, 3)) for _ in range(4)), digits(3), f"{digits(3)}, {digits(3)}", str(chance.randint(1, 99)),
+                              digits(4), f"{digits(2)}.{digits(2)}", f"{digits(4)}-{digits(2)}-{digits(2)}",
+                              number(chance.randint(5, 19), False), f"{digits(3)}-{digits(4)}", f"v{digits(1)}.{digits(1)}.{digits(2)}",
                               f"{digits(2)}:{digits(2)}", f"{digits(3)},{digits(3)}", f"a{digits(6)}f{digits(5)}b{digits(7)}",
                               f"@{chance.choice(['ana', 'leo', 'mia'])}{digits(2)}", f"({digits(4)})", f"{digits(2)}%"])
 
     texts = []
     for _ in range(count):
         said: list[tuple[str, int]] = []
-        kind = chance.randint(0, 4)
+        kind, whole = chance.randint(0, 4), chance.random() < 0.6
         if kind == 1:
             name = f"{chance.choice(['ana', 'leo', 'mia', 'tom'])}.{digits(2)}{chance.choice('abcdef')}{digits(2)}"
             said = [(f"{name}@mail{digits(1)}.example.com", 1)] + [(f"{name}@mail", 1)] * chance.randint(0, 2)
@@ -226,12 +242,13 @@ def training_texts(count: int = 800, seed: int = 11) -> list[tuple[list[tuple[st
             address = ".".join(str(chance.randint(10, 255)) for _ in range(4))
             said = [(address, 2)] + [(address.replace(".", "-"), 2)] * chance.randint(0, 2)
         elif kind == 3:
-            card = digits(16)
-            said = [(card, 3)] + [(chance.choice([card, "/".join(re.findall("....", card))]), 3)] * chance.randint(0, 2)
+            card = number(16, True)
+            parted = chance.choice("/._").join(re.findall("....", card))
+            said = [(card if whole else parted, 3)] + [(chance.choice([card, parted]) if whole else parted, 3)] * chance.randint(0, 2)
         elif kind == 4:
             area, local = digits(3), f"{digits(3)}-{digits(4)}"
-            said = [(f"+1 ({area}) {local}", 4)] + [(chance.choice([local, f"{area}-{local}", local.replace("-", "")]), 4)] \
-                * chance.randint(0, 2)
+            full = f"+1 ({area}) {local}" if whole else chance.choice([f"{area}-{local}", f"({area}) {local}", f"{area}.{local.replace('-', '.')}"])
+            said = [(full, 4)] + [(chance.choice([local, f"{area}-{local}", local.replace("-", "")]), 4)] * chance.randint(0, 2)
         rest = [(other(), 0) for _ in range(chance.randint(1, 8))]
         rest += [chance.choice(rest)] * chance.randint(0, 2)
         parts = said + rest
@@ -256,14 +273,11 @@ def mention_model() -> SkipChainCRF:
 def private_spans(text: str | None, model: SkipChainCRF) -> list[tuple[str, int, int, bool]]:
     """All spans of a text in order: kind, start, end (code points) and whether a pattern found it.
 
-    A text in which no pattern finds anything has nothing that labels could
-    spread from, and gives no span.
+    Every text with a digit or an at sign is judged, also when no pattern finds anything in it.
     """
     if not text:
         return []
     base = pattern_spans(text)
-    if not base:
-        return []
     found = [(*span, True) for span in base]
     tokens = _tokens(text)
     known = _covered(tokens, base)

@@ -160,6 +160,16 @@ def test_personal_data_spreads_to_short_forms():
     assert found == {("+1 (212) 555-7713", True), ("212-555-7713", False)}
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("Call 212-555-7713 today.", [("phone", "212-555-7713")]), ("It is (212) 555-7713, ok", [("phone", "(212) 555-7713")]),
+    ("Paid by 4111/1111/1111/1111 in May", [("card", "4111/1111/1111/1111")]),
+    ("Order 555-1234 of 2021, 9807915762804490 and 1,250,000,000 units", [])])
+def test_personal_data_without_a_full_mention(text, expected):
+    """The numbers are made up for the test; no pattern finds any of them."""
+    assert private_data.pattern_spans(text) == []
+    assert [(kind, text[a:b]) for kind, a, b, _ in private_data.private_spans(text, private_data.mention_model())] == expected
+
+
 def test_personal_data_patterns():
     text = "a@b.c%d@e.fg 10.0.0.1, 1.2.3.999, 4111 1111-1111 1111, 4111111111111112, +49 (30) 1234567, +1 23"
     assert [(kind, text[a:b]) for kind, a, b in private_data.pattern_spans(text)] == [
