@@ -12,10 +12,11 @@ a pattern recognised to the others.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: CRF labels: 0 is no personal data, the others follow KINDS.
 N_LABELS = len(KINDS) + 1
-#: Rounds of message passing at most; it stops when beliefs settle.
-ROUNDS = 12
+#: After so many rounds of message passing its steps are halved, so that messages that swing settle too.
+ROUNDS = 50
 #: Least belief for a span beyond the patterns.
 LEAST_BELIEF = 0.9
 
@@ -94,23 +95,37 @@ class SkipChainCRF:
         return ("any", f"shape {shape[:24]}", f"digits {min(digits, 20)}", f"letters {letters}", f"at {'@' in token}", f"card {card}")
 
     @staticmethod
-    def edges(tokens: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
-        """Links between tokens: neighbours, and each token to the last one with equal or similar characters."""
+    def nodes(tokens: list[tuple[str, int, int]]) -> list[int]:
+        """The node of each token: its first mention in the text, as all mentions of one string have one label.
+
+        Strings of under six letters and digits are too common for that; each of their mentions is a node.
+        """
+        first: dict[str, int] = {}
+        return [first.setdefault(token, i) if sum(map(str.isalnum, token)) >= 6 else i for i, (token, _, _) in enumerate(tokens)]
+
+    @staticmethod
+    def edges(tokens: list[tuple[str, int, int]], nodes: list[int], known: Iterable[int] = ()) -> list[tuple[int, int, str]]:
+        """Links between nodes: neighbours, and strings with equal or similar characters.
+
+        Each string is linked straight to one hub, so a label reaches them all
+        in two steps. The hub is a ``known`` one where there is one, else the first.
+        """
+        keys = ["".join(filter(str.isalnum, token)).lower() for token, _, _ in tokens]
+        tails = [key[-7:] if key.isdigit() else key.partition("@")[0] for key in keys]
+        hubs: dict[str, int] = {}
+        for i in known:
+            hubs.setdefault(keys[i], nodes[i])
+            hubs.setdefault(tails[i], nodes[i])
         found = []
-        same: dict[str, int] = {}
-        similar: dict[str, int] = {}
-        for i, (token, start, _) in enumerate(tokens):
-            if i and start - tokens[i - 1][2] <= 2:
-                found.append((i - 1, i, "next"))
-            key = "".join(filter(str.isalnum, token)).lower()
-            tail = key[-7:] if key.isdigit() else key.partition("@")[0]
-            if len(key) >= 6:
-                if key in same:
-                    found.append((same[key], i, "same"))
-                elif len(tail) >= 6 and tail in similar:
-                    found.append((similar[tail], i, "similar"))
-                same[key] = similar[tail] = i
-        return found
+        for i, (key, tail) in enumerate(zip(keys, tails, strict=True)):
+            if i and tokens[i][1] - tokens[i - 1][2] <= 2 and nodes[i - 1] != nodes[i]:
+                found.append((nodes[i - 1], nodes[i], "next"))
+            if len(key) >= 6 and nodes[i] == i:
+                first = hubs.setdefault(tail, i)
+                hub = hubs.get(key, first)
+                if hub != i:
+                    found.append((min(i, hub), max(i, hub), "same" if keys[hub] == key else "similar"))
+        return list(dict.fromkeys(found))
 
     def unary(self, token: str) -> np.ndarray:
         total = np.zeros(N_LABELS)
@@ -131,10 +146,12 @@ class SkipChainCRF:
         for _ in range(epochs):
             for tokens, labels in texts:
                 around: list[list[tuple[str, int, bool]]] = [[] for _ in tokens]
-                for a, b, kind in self.edges(tokens):
+                nodes = self.nodes(tokens)
+                for a, b, kind in self.edges(tokens, nodes):
                     around[a].append((kind, labels[b], False))
                     around[b].append((kind, labels[a], True))
-                for (token, _, _), label, linked in zip(tokens, labels, around, strict=True):
+                for i in sorted(set(nodes)):
+                    token, label, linked = tokens[i][0], labels[i], around[i]
                     rows = [self.links[kind][other] if after else self.links[kind][:, other] for kind, other, after in linked]
                     odds = self.unary(token) + sum(rows)
                     step = -np.exp(odds - odds.max())
@@ -148,11 +165,12 @@ class SkipChainCRF:
 
     def beliefs(self, tokens: list[tuple[str, int, int]], known: dict[int, int]) -> np.ndarray:
         """Label probabilities of each token by loopy message passing; ``known`` labels are certain."""
+        nodes = self.nodes(tokens)
         own = np.array([self.unary(token) for token, _, _ in tokens])
         for i, label in known.items():
-            own[i] = -30
-            own[i, label] = 0
-        edges = self.edges(tokens)
+            own[nodes[i]] = -30
+            own[nodes[i], label] = 0
+        edges = self.edges(tokens, nodes, known)
         if edges:
             source = np.array([[a, b] for a, b, _ in edges]).T.reshape(-1)
             target = np.array([[b, a] for a, b, _ in edges]).T.reshape(-1)
@@ -161,20 +179,20 @@ class SkipChainCRF:
             half = len(edges)
             back = np.concatenate([np.arange(half, 2 * half), np.arange(half)])
             sent = np.zeros((2 * half, N_LABELS))
-            for _ in range(ROUNDS):
+            for done in itertools.count():
                 total = own.copy()
                 np.add.at(total, target, sent)
                 cavity = total[source] - sent[back]
                 cavity = np.exp(cavity - cavity.max(axis=1, keepdims=True))
                 new = np.log(np.einsum("ea,eab->eb", cavity, tables) + 1e-30)
                 new -= new.max(axis=1, keepdims=True)
-                moved = np.abs(new - sent).max()
-                sent = (sent + new) / 2
-                if moved < 1e-2:
+                step = (new - sent) / 2 ** (1 + done // ROUNDS)
+                sent += step
+                if np.abs(step).max() < 5e-3:
                     break
             np.add.at(own, target, sent)
         own = np.exp(own - own.max(axis=1, keepdims=True))
-        return own / own.sum(axis=1, keepdims=True)
+        return (own / own.sum(axis=1, keepdims=True))[nodes]
 
 
 def _tokens(text: str) -> list[tuple[str, int, int]]:

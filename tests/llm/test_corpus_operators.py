@@ -170,6 +170,14 @@ def test_personal_data_without_a_full_mention(text, expected):
     assert [(kind, text[a:b]) for kind, a, b, _ in private_data.private_spans(text, private_data.mention_model())] == expected
 
 
+@pytest.mark.parametrize("full", ["+1 (212) 555-7713", "212-555-7713"])
+def test_personal_data_spreads_to_any_number_of_mentions(full):
+    """A made-up phone number, once in full and 60 times in short, before and after; alone, the short form is no phone number."""
+    short = "They said 555-7713 again. " * 60
+    for text, count in ((f"Call {full}. {short}", 61), (f"{short} Call {full}.", 61), (short, 0)):
+        assert len(private_data.private_spans(text, private_data.mention_model())) == count
+
+
 def test_personal_data_patterns():
     text = "a@b.c%d@e.fg 10.0.0.1, 1.2.3.999, 4111 1111-1111 1111, 4111111111111112, +49 (30) 1234567, +1 23"
     assert [(kind, text[a:b]) for kind, a, b in private_data.pattern_spans(text)] == [
