@@ -85,7 +85,9 @@ def leaf_blocks(page: str) -> Iterator[tuple[frozenset[str], str, float]]:
             continue
         closing = bool(found["end"] or found["end2"])
         if tag in RAW:
-            if not closing:
+            # Only in SVG does a slash before the end of a tag close the element.
+            empty = tag == "svg" and (found["rest"] or found["rest2"] or "").endswith("/")
+            if not closing and not empty:
                 stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
                 at = stop.end() if stop else end
             continue

@@ -62,6 +62,12 @@ def test_page_text_of_odd_pages(spark):
         "A & B\nOne two!\nThree.", "", "", "cut", ""]
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", '<svg class="icon" />', "<SVG class=icon />", "<svg><path d='M0'/><text>no</text></svg>"])
+def test_page_text_after_an_icon(icon):
+    page = f"<article><h1>Title {icon}here</h1><p>One two three.</p></article>"
+    assert page_text.main_text(page, page_text.page_model(), {}) == "Title here\nOne two three."
+
+
 def test_quality_tells_held_out_documents_apart(spark):
     good = [(i, _words(80, i), "en", f"s{i % 4}", "x") for i in range(200)]
     junk = [(1000 + i, _words(80, i).replace(" ", "*** "), "en", f"s{i % 4}", "x") for i in range(100)]
