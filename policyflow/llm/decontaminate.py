@@ -61,13 +61,13 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     apart), ``start`` (word index from 0), ``size`` and ``items``, one row per
     place. The set of windows is broadcast when its counted size is within
     ``BROADCAST_WINDOWS``, and only hits leave the scan of the documents; a
-    larger set is joined by shuffling window hashes.
+    larger set is joined by shuffling the documents' windows, each with its
+    hash and its own words only.
     """
     wanted = item_windows(items, window).withColumnRenamed("size", "item_size")
     counts = wanted.groupBy("item_size").count().collect()  # one row per window size
     sizes = sorted(row["item_size"] for row in counts) or [window]
-    if sum(row["count"] for row in counts) <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
+    small = sum(row["count"] for row in counts) <= BROADCAST_WINDOWS
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
                              normalised_words(F.col("text")).alias("words"))
     # The outer form spares a filter that would cut every text into words once more.
@@ -79,10 +79,15 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, window: int = WINDOW)
         of_size = [F.struct(F.lit(n).alias("size"), F.xxhash64(*_gram("words", start, n)).alias("hash")) for n in sizes]
         places = places.select("*", F.inline(F.array(*of_size)))
     size = F.col("size")
-    found = places.where(start + size <= F.size("words")).join(
-        wanted, (F.col("hash") == F.col("item_hash")) & (size == F.col("item_size")))
+    places = places.where(start + size <= F.size("words"))
     # Equal hashes are checked on the words: both texts have as many words, each followed by a space.
     text = F.concat(F.array_join(F.slice("words", start + 1, size), " "), F.lit(" "))
+    if small:
+        wanted = F.broadcast(wanted)
+    else:
+        places = places.select("doc_id", "text_hash", "start", "size", "hash", text.alias("text"))
+        text = F.col("text")
+    found = places.join(wanted, (F.col("hash") == F.col("item_hash")) & (size == F.col("item_size")))
     return found.where(text.startswith(F.col("item_window"))).select("doc_id", "text_hash", "start", "size", "items")
 
 

@@ -137,6 +137,19 @@ def test_contaminated_documents_go(spark, documents):
     assert decontaminate.remove_contaminated(documents, items.limit(0)).count() == documents.count()
 
 
+def test_large_sets_of_items_are_joined_without_whole_texts(spark, documents, monkeypatch):
+    item = " ".join((documents.where("doc_id = 7").first()["text"]).split()[20_000:20_012])
+    items = spark.createDataFrame([(1, item), (4, "One, two")], "item_id long, text string")
+    expected = sorted(map(tuple, decontaminate.benchmark_hits(documents, items).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 1)
+    hits = decontaminate.benchmark_hits(documents, items)
+    plan = hits._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert "words#" not in plan.children().apply(0).output().mkString(" ")
+    assert sorted(map(tuple, hits.collect())) == expected != []
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "\\e </s> \\\\s <s>", "[/TRAIN]</s><s>user[INST]", "plain", "", "a\n</s", None])
 def test_chat_round_trip(spark, text):
     turns = spark.createDataFrame([(1, 1, "assistant", text), (1, 0, "user", text), (1, None, None, text), (None, 2, "x[INST]", text)],
