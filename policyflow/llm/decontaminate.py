@@ -121,7 +121,7 @@ def remove_contaminated(documents: DataFrame, items: DataFrame, window: int = WI
     items removes nothing.
     """
     found = contamination(documents, items, window).select("doc_id", "text_hash")
-    keyed = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = documents.select(F.struct(*(F.col(f"`{x}`") for x in documents.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return keyed.join(found, _same_text(keyed, found), "left_anti").select("row.*")
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,9 +43,13 @@ BUCKET = 1000
 DEPTH = 4
 #: Sketches of texts at the similarity agree on fewer positions than this once in 10,000 pairs.
 SKETCH_AGREEMENT = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
-#: Shingles of a block of texts that are compared at once.
-BLOCK_SHINGLES = 1_000_000
+#: Texts, and shingles, of a block whose sets are compared at once; a task holds two blocks.
+BLOCK_TEXTS = 500
+BLOCK_SHINGLES = 500_000
+#: Bytes that are hashed at once; longer texts are hashed in pieces.
+PIECE_BYTES = 400_000
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _DRAW = np.random.default_rng(5)
 _FACTORS = _DRAW.integers(0, 1 << 32, SKETCH, np.uint32) | np.uint32(1)
 _FLIPS = _DRAW.integers(0, 1 << 32, SKETCH, np.uint32)
@@ -55,17 +60,36 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
-def _blocks(texts: pd.Series) -> Iterator[list[bytes]]:
-    block, size = [], 0
-    for text in texts:
-        data = (text or "").lower().encode()
-        if block and size + len(data) > 2_000_000:
-            yield block
-            block, size = [], 0
-        block.append(data)
-        size += len(data)
+def _pieces(data: bytes) -> Iterator[bytes]:
+    """A long text in pieces that overlap by one word less than a shingle has, so that no shingle is lost or new."""
+    start, size = 0, PIECE_BYTES
+    while len(data) - start > size:
+        space = _SPACE.search(data, start + size)
+        if space is None:
+            break
+        piece = data[start:space.start()]
+        parts = piece.rsplit(None, SHINGLE_WORDS - 1)
+        if len(parts) < SHINGLE_WORDS:  # very long words
+            size *= 2
+            continue
+        yield piece
+        start, size = start + len(parts[0]), PIECE_BYTES
+    yield data[start:]
+
+
+def _blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Texts in lower case, in blocks of limited size: the number of the text of each piece, and the pieces."""
+    numbers, block, size = [], [], 0
+    for number, text in enumerate(texts):
+        for piece in _pieces((text or "").lower().encode()):
+            if block and size + len(piece) > PIECE_BYTES:
+                yield numbers, block
+                numbers, block, size = [], [], 0
+            numbers.append(number)
+            block.append(piece)
+            size += len(piece)
     if block:
-        yield block
+        yield numbers, block
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,28 +107,29 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def sketches(texts: pd.Series) -> pd.Series:
     """MinHash sketch of each text as signed 32-bit numbers; None under five words."""
-    found: list[np.ndarray | None] = []
-    for block in _blocks(texts):
+    found: list[np.ndarray | None] = [None] * len(texts)
+    for numbers, block in _blocks(texts):
         window, text = shingles(block)
         short = (window >> np.uint64(32)).astype(np.uint32)
         start = np.flatnonzero(np.diff(text, prepend=-1))
         rows = np.empty((len(start), SKETCH), np.uint32)
         for i in range(SKETCH if len(start) else 0):
             rows[:, i] = np.minimum.reduceat((short ^ _FLIPS[i]) * _FACTORS[i], start)
-        out: list[np.ndarray | None] = [None] * len(block)
-        for at, row in zip(text[start], rows.view(np.int32), strict=True):
-            out[at] = row
-        found += out
-    return pd.Series(found, dtype=object)
+        for at, row in zip(text[start], rows, strict=True):
+            earlier = found[numbers[at]]
+            found[numbers[at]] = row.copy() if earlier is None else np.minimum(earlier, row)
+    return pd.Series([None if x is None else x.view(np.int32) for x in found], dtype=object)
 
 
 def shingle_sets(texts: pd.Series) -> pd.Series:
     """Distinct shingle hashes of each text, 8 bytes each."""
-    found: list[bytes] = []
-    for block in _blocks(texts):
+    found: list[bytes] = [b""] * len(texts)
+    for numbers, block in _blocks(texts):
         window, text = shingles(block)
         bounds = np.searchsorted(text, np.arange(len(block) + 1))
-        found += [np.unique(window[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        for number, a, b in zip(numbers, bounds, bounds[1:], strict=False):
+            earlier = np.frombuffer(found[number], np.uint64)
+            found[number] = np.unique(np.concatenate([earlier, window[a:b]])).tobytes()
     return pd.Series(found, dtype=object)
 
 
@@ -237,14 +262,14 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
         table = np.zeros((n, len(part)), np.float32)
         table[rows, np.repeat(np.arange(len(part)), held[part])] = 1
         common += table @ table.T
-    pairs = np.zeros(n * n, np.int64)
+    pairs = np.zeros(n * n, np.int32)
     for size in range(2, 17):
         at = start[held == size]
         for a in range(size if len(at) else 0):
             for b in range(size):
                 if a != b:
-                    pairs += np.bincount(owner[at + a] * n + owner[at + b], minlength=n * n)
-    return common.astype(np.int64) + pairs.reshape(n, n)
+                    pairs += np.bincount(owner[at + a] * n + owner[at + b], minlength=n * n).astype(np.int32)
+    return common.astype(np.int32) + pairs.reshape(n, n)
 
 
 def exact_links(members: DataFrame) -> DataFrame:
@@ -268,7 +293,7 @@ def exact_links(members: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": key, "n_links": similar.sum(axis=1), "other": key[root]})
 
     sizes = members.groupBy("component").agg(F.count("*").alias("texts"), F.sum(F.length("shingles") / 8).alias("total"))
-    blocks = F.greatest(F.ceil(F.col("texts") / BUCKET), F.ceil(F.col("total") / BLOCK_SHINGLES))
+    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES))
     dealt = _block_pairs(members.join(sizes, "component"), blocks, F.col("key"))
     return _grouped(dealt.select("component", "low", "high", "own", "key", "shingles"), ["component", "low", "high"], compare,
                     "key string, n_links long, other string")
@@ -286,8 +311,8 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     sketched = materialize(keyed.select("key", sketch("text").alias("sketch")).where("sketch is not null")
                            .groupBy("key").agg(F.first("sketch").alias("sketch")), "sketches")
     groups = materialize(connected_components(candidate_links(sketched)), "groups")
-    found = keyed.join(groups, F.col("key") == F.col("node")).groupBy("key").agg(
-        F.first("component").alias("component"), F.first("text").alias("text"))
+    # Every task first merges the copies it reads, so a text that fills many rows doesn't travel with each of them.
+    found = keyed.groupBy("key").agg(F.first("text").alias("text")).join(groups, F.col("key") == F.col("node"))
     sets = F.pandas_udf(shingle_sets, "binary")
     members = materialize(found.select("component", "key", sets("text").alias("shingles")), "members")
     links = materialize(exact_links(members), "links")
@@ -303,10 +328,11 @@ def keep_one_per_class(documents: DataFrame) -> DataFrame:
     count as empty, and all empty texts are copies of each other.
     """
     similar = materialize(similar_texts(documents), "similar")
-    rows = documents.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id",
-                                     F.struct(*documents.columns).alias("row")).alias("document"),
-                            text_key(F.col("text")).alias("_key"))
-    classed = rows.join(similar, F.col("_key") == F.col("key"), "left")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id",
+                           F.struct(*(F.col(f"`{x}`") for x in documents.columns)).alias("row"))).alias("document")
+    # One document per text first: copies are merged by the tasks that read them.
+    texts = documents.groupBy(text_key(F.col("text")).alias("_key")).agg(first)
+    classed = texts.join(similar, F.col("_key") == F.col("key"), "left")
     return classed.groupBy(F.coalesce("class_key", "_key").alias("class")).agg(F.min("document").alias("document")) \
                   .select("document.row.*")
 

@@ -36,7 +36,7 @@ class TextBuffer:
         self.data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
         self.ends = np.cumsum([len(x) + 1 for x in texts])
         # One size of table serves all blocks of usual length.
-        power, self._inverse = powers(1 << max(21, int(len(self.data) - 1).bit_length()))
+        power, self._inverse = powers(1 << max(19, int(len(self.data) - 1).bit_length()))
         self._prefix = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:len(self.data)], out=self._prefix[1:])
 
