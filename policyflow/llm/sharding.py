@@ -17,8 +17,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policyflow.session import materialize
-
 #: Aimed number of rows in a block.
 BLOCK_ROWS = 10_000
 
@@ -42,25 +40,27 @@ def interleave_into_shards(rows: DataFrame, source: str, shards: int, seed: int
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in its shard) to every row.
 
     Shards differ by at most one row, and each holds the same share of every
-    ``source`` (NULL is one) to within a row or two per source. The order is
+    ``source`` (NULL is one), to within at most as many rows as there are sources. The order is
     fixed by the seed and the rows' values; equal rows are interchangeable.
     Columns may have any names, also those added here, which are replaced.
-    The rows are moved as they are given: leave out columns that can be joined
-    later, such as long texts.
+    Whole rows travel twice: to their place in their source, and from there to
+    their place among all rows. Blocks are counted from their hashes alone.
     """
     total = rows.count()
     blocks = max(1, -(-total // BLOCK_ROWS))
     kept = [x for x in rows.columns if x not in ("shard", "slot")]
-    packed = rows.select(F.struct(*(F.col(f"`{x}`") for x in kept)).alias("row"), F.col(f"`{source}`").alias("source"),
-                         F.xxhash64(F.lit(seed), *(F.col(f"`{x}`") for x in kept)).alias("mixed"))
+    values = [F.col(f"`{x}`") for x in kept]
+    # Two hashes of a row give an order that is the same in every run; only equal rows tie.
+    packed = rows.select(F.struct(*values).alias("row"), F.col(f"`{source}`").alias("source"),
+                         F.xxhash64(F.lit(seed), *values).alias("mixed"), F.xxhash64(F.lit("tie"), *values).alias("tie"))
     shuffled = packed.withColumn("block", F.pmod(F.shiftright("mixed", 20), F.lit(blocks)))
-    ranked = _numbered(shuffled, ["source"], "block", ["mixed", "row"], "rank")
+    ranked = _numbered(shuffled, ["source"], "block", ["mixed", "tie"], "rank")
     sizes = packed.groupBy("source").agg(F.count("*").alias("size")).withColumnRenamed("source", "_source")
     ranked = ranked.join(sizes, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "block")
     # Fractional rank times the number of blocks: its whole part is the row's block in the overall order.
     place = (F.col("rank") + 0.5) / F.col("size") * blocks
-    ordered = materialize(ranked.select("row", "source", "mixed", place.alias("place"), F.floor(place).alias("block")), "shards")
-    numbered = _numbered(ordered, [], "block", ["place", "source", "mixed", "row"], "position")
+    ordered = ranked.select("row", "source", "mixed", "tie", place.alias("place"), F.floor(place).alias("block"))
+    numbered = _numbered(ordered, [], "block", ["place", "source", "mixed", "tie"], "position")
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (numbered.withColumn("shard", shard).withColumn("slot", F.col("position") - first)
@@ -68,20 +68,19 @@ def interleave_into_shards(rows: DataFrame, source: str, shards: int, seed: int
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
-    """Write sharded rows as Parquet, a folder per shard, each sorted by slot in files of its own."""
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write sharded rows as Parquet, a folder per shard; each file holds a run of slots, so a large shard takes many tasks."""
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every row of ``documents`` in eight shards with equal mixtures of sources.
 
-    ``size`` is the text's bytes and one more, ``text_crc32`` its checksum
-    (NULL counts as empty). Both are taken while reading, so texts do not
-    travel. ``grown_shard`` is NULL: this order changes with the shard count.
+    ``size`` is the sharded text's bytes and one more, ``text_crc32`` its
+    checksum (NULL counts as empty). ``grown_shard`` is NULL: this order
+    changes with the shard count.
     """
+    documents = spark.read.parquet(os.path.join(tables_dir, "documents.parquet")).select("doc_id", "source", "text")
     text = F.coalesce("text", F.lit(""))
-    documents = spark.read.parquet(os.path.join(tables_dir, "documents.parquet")).select(
-        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return interleave_into_shards(documents, "source", shards=8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "source")
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
