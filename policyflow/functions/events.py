@@ -3,6 +3,8 @@ as JSON and decode JSON messages back into typed columns."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,16 +43,27 @@ def encode_event(df: DataFrame) -> Column:
     return F.encode(bare, "UTF-8")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_object(value: Column, schema: StructType | str) -> Column:
     """A message parsed as ``schema`` if it is exactly one JSON object, else NULL.
 
     White space around the object is allowed; other text, further objects and
-    single quotes are not.
+    single quotes are not. Each message is parsed once.
     """
     text = value.cast("string")
     kind = schema if isinstance(schema, str) else schema.simpleString()
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(alone) == 1), F.get(alone, F.lit(0)))
+    whole = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), alone)
+    return bound(whole, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+
+
+def is_json_number(value: Column) -> Column:
+    """Whether a variant holds a number; NaN and the infinities are numbers, quoted ones are text."""
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
 def decode_event(value: Column) -> Column:
@@ -60,11 +73,25 @@ def decode_event(value: Column) -> Column:
     non-number in an amount gives NULL in that field only, and anything that
     is not one JSON object gives NULL in every field.
     """
-    event = json_object(value, EVENT_SCHEMA)
-    for name in AMOUNT_COLUMNS:  # the parser takes a quoted "NaN" for a number
-        quoted = ~F.isnan(event[name]) & (F.abs(event[name]) != float("inf")) | ~value.cast("string").rlike(f'"{name}"\\s*:\\s*"')
-        event = event.withField(name, F.when(quoted, event[name]))
-    return event
+    def typed(event: Column) -> Column:
+        def amount(c: str) -> Column:
+            # The parser takes a quoted "NaN" or "Infinity" for a number; only such values are looked at again.
+            special = F.isnan(event[c]) | (F.abs(event[c]) == float("inf"))
+            return F.when(~special | is_json_number(json_object(value, f"struct<`{c}`: variant>")[c]), event[c])
+
+        return F.struct(*[(amount(c) if c in AMOUNT_COLUMNS else event[c]).alias(c) for c in EVENT_COLUMNS])
+
+    return bound(json_object(value, EVENT_SCHEMA), typed)
+
+
+def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed message as a column that later steps only read.
+
+    Spark copies a plain column's expression into every filter and aggregate
+    that uses it, and would parse a message once for each; the only element of
+    an exploded array is computed once.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
 def decoded_fields(alias: str = "event") -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.functions.events import json_object
+from policyflow.functions.events import json_object, parsed_once
 from policyflow.functions.dates import parse_event_time
 
 
@@ -13,10 +13,8 @@ def with_delay(messages: DataFrame) -> DataFrame:
     """Topic records with the decoded event time (hora_evento, UTC), whether
     the value is one JSON object, and Retraso_Segundos: arrival minus event
     time in seconds, to the microsecond."""
-    # One parse per message: the key/value map gives both the event time
-    # text and whether the value is a JSON object at all.
-    fields = json_object(F.col("value"), "map<string,string>")
-    parsed = messages.select("partition", "offset", "timestamp", fields.alias("__f"))
+    # The key/value map gives both the event time text and whether the value is a JSON object at all.
+    parsed = parsed_once(messages, json_object(F.col("value"), "map<string,string>"), "__f")
     hora = parse_event_time(F.col("__f")["timestamp"])
     delay = (F.unix_micros(F.col("timestamp")) - F.unix_micros(hora)) / F.lit(1_000_000.0)
     is_object = F.col("__f").isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyflow.functions.events import decode_event, decoded_fields, normalize_event
+from policyflow.functions.events import decode_event, decoded_fields, normalize_event, parsed_once
 from policyflow.operators import cleaning, estimates, graph, quality, reports, timing, versions
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
@@ -31,7 +31,7 @@ def _advanced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = tables.policy_messages(spark, tables_dir)
-    return msgs.select(decode_event(msgs["value"]).alias("event")).select(decoded_fields())
+    return parsed_once(msgs, decode_event(msgs["value"]), "event").select(decoded_fields())
 
 
 # ----- cleaning profiles ----------------------------------------------------------------------
