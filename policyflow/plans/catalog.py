@@ -10,15 +10,18 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policyflow.functions.events import decode_event, decoded_fields, normalize_event, parsed_once
-from policyflow.operators import cleaning, estimates, graph, quality, reports, timing, versions
+from policyflow.operators import cleaning, estimates, graph, quality, reports, restatements, timing, versions
+from policyflow.operators.percentiles import exact_percentile
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
-from policyflow.session import fresh_work_dir
+from policyflow.session import fresh_work_dir, materialize
 from policyflow.sources import csv_scans, sinks, tables
 from policyflow.sources.topic import TopicConfig, write_segments
 from policyflow.streaming import jobs as streams
+from policyflow.streaming.decode import without_event
 
 
 def _basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +266,11 @@ def export_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.change_log(_export_versions(spark, tables_dir))
 
 
+def restated_months_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose policies or amount each new export changes, with the figures before and after."""
+    return restatements.restated_months(_export_versions(spark, tables_dir))
+
+
 # ----- data quality over policy_income --------------------------------------------------------
 
 def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,10 +378,15 @@ def stream_batch_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_skip_failed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch reports with the skip policy: returns each batch's outcome."""
+    """Batch reports that skip failed batches: returns each batch's outcome.
+
+    A batch fails when a larger share of its messages holds no event than in
+    the whole topic. It leaves no reports, and later batches go on.
+    """
     work = fresh_work_dir(spark, "stream-skip-failed")
     topic = _stage_topic(spark, tables_dir, work)
-    streams.run_batch_reports(spark, topic, f"{work}/out", f"{work}/checkpoint", on_error="skip")
+    usual = _events(spark, tables_dir).agg(F.avg(without_event().cast("int"))).first()[0] or 0.0
+    streams.run_batch_reports(spark, topic, f"{work}/out", f"{work}/checkpoint", on_error="skip", max_malformed=usual)
     status = sinks.read_written(spark, f"{work}/out/estado", "batch_id long, Estado string, Error string")
     return status.select("batch_id", "Estado", "Error")
 
@@ -428,6 +441,37 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     return streams.read_event_time_windows(spark, f"{work}/out", streams.final_watermark(query))
 
 
+def stream_batch_sql(spark: SparkSession, tables_dir: str, consulta: str = streams.DEFAULT_BATCH_SQL) -> DataFrame:
+    """The answer of a SQL question to every micro-batch of the topic, asked of the view ``ingresos``."""
+    work = fresh_work_dir(spark, "stream-batch-sql")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_batch_sql(spark, topic, f"{work}/out", f"{work}/checkpoint", consulta)
+    return streams.read_batch_sql(spark, f"{work}/out", consulta)
+
+
+def stream_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages whose amount is above the 99th percentile of their insurer's cleaned entries."""
+    work = fresh_work_dir(spark, "stream-alerts")
+    topic = _stage_topic(spark, tables_dir, work)
+    limits = materialize(_amount_limits(spark, tables_dir), "limits")
+    streams.run_amount_alerts(spark, topic, limits, f"{work}/alertas", f"{work}/checkpoint")
+    return sinks.read_written(spark, f"{work}/alertas", "partition int, offset long, Nombre_Aseguradora string, Monto_Poliza double, Limite double")
+
+
+def _amount_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    finite = ~F.isnan("Monto_Poliza") & (F.abs("Monto_Poliza") != float("inf"))
+    return exact_percentile(_advanced(spark, tables_dir).where(finite), "Nombre_Aseguradora", "Monto_Poliza", 99, "Limite")
+
+
+def exports_to_topic_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every export record, read the topic back as a stream and total its events per report and group."""
+    work = fresh_work_dir(spark, "exports-to-topic")
+    topic = TopicConfig(transport="folder", path=f"{work}/topic", files_per_batch=4)
+    batch_jobs.publish_exports(tables.policy_export_lines(spark, tables_dir), topic)
+    streams.run_cumulative_reports(spark, topic, f"{work}/out", f"{work}/checkpoint")
+    return streams.read_cumulative_reports(spark, f"{work}/out")
+
+
 # ----- message timing -------------------------------------------------------------------------
 
 def late_messages(spark: SparkSession, tables_dir: str, umbral_minutos: float = 60) -> DataFrame:

@@ -36,29 +36,26 @@ class TopicConfig:
     options: dict = field(default_factory=dict)
 
 
+def kafka_options(cfg: TopicConfig, writing: bool = False) -> dict[str, str]:
+    """Options of Spark's Kafka source or sink: one set, security included, for writing, batch reading and streaming."""
+    place = {"topic": cfg.topic} if writing else {"subscribe": cfg.topic, "startingOffsets": "earliest"}
+    return {"kafka.bootstrap.servers": cfg.servers, **place, **cfg.options}
+
+
 def read_stream(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
     """Subscribe to the topic from its earliest records."""
     if cfg.transport == "kafka":
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", cfg.servers)
-                  .option("subscribe", cfg.topic)
-                  .option("startingOffsets", "earliest"))
-    elif cfg.transport == "folder":
-        reader = (spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
-                  .option("maxFilesPerTrigger", cfg.files_per_batch)
-                  .option("path", cfg.path))
-    else:
-        raise ValueError(f"unknown transport {cfg.transport!r}")
-    for k, v in cfg.options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_options(cfg)).load()
+    if cfg.transport == "folder":
+        return (spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
+                .options(maxFilesPerTrigger=cfg.files_per_batch, path=cfg.path, **cfg.options).load())
+    raise ValueError(f"unknown transport {cfg.transport!r}")
 
 
 def read_batch(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
     """Read everything the topic holds now, as a bounded DataFrame."""
     if cfg.transport == "kafka":
-        return (spark.read.format("kafka").option("kafka.bootstrap.servers", cfg.servers)
-                .option("subscribe", cfg.topic).option("startingOffsets", "earliest").options(**cfg.options).load())
+        return spark.read.format("kafka").options(**kafka_options(cfg)).load()
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(cfg.path)
 
 
@@ -99,8 +96,7 @@ def publish(messages: DataFrame, cfg: TopicConfig) -> None:
     """
     out = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
     if cfg.transport == "kafka":
-        (out.write.format("kafka").option("kafka.bootstrap.servers", cfg.servers)
-         .option("topic", cfg.topic).options(**cfg.options).save())
+        out.write.format("kafka").options(**kafka_options(cfg, writing=True)).save()
     elif cfg.transport == "folder":
         began = time.time_ns() // 1000
         place = F.monotonically_increasing_id()
