@@ -37,6 +37,8 @@ SHARED_BYTES = 1000
 PACKAGE_BYTES = 1 << 30
 #: Bytes of records that a task reads at once.
 RANGE_BYTES = 8 << 20
+#: Ranges that one task reads, one after another, once there are enough for all cores.
+TASK_RANGES = 16
 
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.cdxj"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -302,7 +304,11 @@ def read_packages(packages: DataFrame, payloads: bool = True, range_bytes: int =
     Returns ``package`` and the fields of :func:`warc_records`, ``payload``
     only if asked for. Records are read in ranges by as many tasks as it takes.
     """
-    ranges = packages.select("package").mapInArrow(*over_rows(lambda rows: _ranges(rows, range_bytes), "package string, start long, bytes long"))
+    ranges = materialize(packages.select("package").mapInArrow(*over_rows(
+        lambda rows: _ranges(rows, range_bytes), "package string, start long, bytes long")), "ranges")
+    # The rows that name ranges are tiny, so Spark would give them all to one task; here every core has some to read.
+    count = ranges.count()
+    tasks = max(1, -(-count // TASK_RANGES), min(count, packages.sparkSession.sparkContext.defaultParallelism))
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
@@ -313,8 +319,7 @@ def read_packages(packages: DataFrame, payloads: bool = True, range_bytes: int =
                     yield {"package": row["package"]} | record
 
     fields = "package string, record_type string, record_id string, url string, refers_to string, payload_bytes long, payload_digest string"
-    # Ranges of a large package are dealt to many tasks.
-    return ranges.repartition("package", "start").mapInArrow(*over_rows(read, fields + (", payload binary" if payloads else "")))
+    return ranges.repartition(tasks, "package", "start").mapInArrow(*over_rows(read, fields + (", payload binary" if payloads else "")))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
