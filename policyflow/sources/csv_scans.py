@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions import parse_amount_csv, parse_id_csv
+from policyflow.functions.events import parsed_once
 from policyflow.operators.joins import join_checked
-from policyflow.session import materialize
 from policyflow.schemas import AMOUNT_COLUMNS, RAW_POLICY_SCHEMA, SOURCE_COLUMNS
 from policyflow.sources.exports import (
     assemble_records,
-    count_fields,
     decode_lines,
     file_headers,
-    parse_fields,
+    split_fields,
 )
 
 BACKSLASH_ESCAPE = {"escape": "\\"}
@@ -59,18 +58,12 @@ def scan_by_header(lines: DataFrame) -> DataFrame:
 
     Quoted fields may span lines; a header column of another name is dropped
     and a source column the header lacks is NULL. Keeps export_id and line_no.
-    Each file's header comes from its first non-blank line; the headers (one
+    Each file's header is its first record that is not blank; the headers (one
     row per file) join the records through a size-checked broadcast.
     """
-    decoded = decode_lines(lines)
-    headers = materialize(file_headers(decoded))
-    width = headers.agg(F.max(count_fields(F.col("header_text")))).first()[0] or 1
-    headers = headers.withColumn("header", parse_fields(F.col("header_text"), width))
-    records = assemble_records(decoded).filter(~F.col("blank"))
-    body = join_checked(records, headers.select("export_id", "header_line", "header"), "export_id",
-                        small_is_written=True)
-    body = body.filter(F.col("line_no") > F.col("header_line")).withColumn(
-        "fields", parse_fields(F.col("record"), width))
+    records = assemble_records(decode_lines(lines))
+    body = join_checked(records.filter(~F.col("blank")), file_headers(records), "export_id").filter(F.col("line_no") > F.col("header_line"))
+    body = parsed_once(body, split_fields(F.col("record")), "fields")
     cols = [F.col("export_id"), F.col("line_no")]
     for c in SOURCE_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(c)).cast("int")

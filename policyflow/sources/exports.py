@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyflow.operators.joins import join_checked
+from policyflow.session import materialize
 
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
@@ -43,8 +44,66 @@ def decode_lines(lines: DataFrame, exports: DataFrame | None = None,
     return lines.select("export_id", "line_no", raw.alias("raw")).withColumn("text", _strip_line_end(F.col("raw")))
 
 
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+# Fields as Python's csv module reads them: a quote opens a quoted section only at
+# the start of a field; after the closing quote, and elsewhere, it is a character.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE}"[^,]*+|[^,"][^,]*+|)'
+_REST_OPENS = rf'(?:{_FIELD},)*+"{_INSIDE}\z'
+
+
+def quoted_lines(decoded: DataFrame) -> DataFrame:
+    """A written table of lines with what each does to quoting: (export_id, line_no, text, ended, opens, stays).
+
+    ``ended`` tells whether a line has a line break, ``opens`` whether quotes are open after a line that begins outside
+    them, ``stays`` after one that begins inside. CRLF, LF and a lone CR each
+    end a line hold lone CRs, lines are numbered anew in order.
+    """
+    body = F.regexp_replace("raw", r"(\r\n|\r|\n)\z", "")
+    parts = F.when(body.contains("\r"), F.split(body, r"\r\n|\r|\n")).otherwise(F.array(body))
+    quoted = F.col("text").contains('"')
+    ended = (F.col("part") + 1 < F.size("parts")) | F.col("raw").rlike(r"[\r\n]\z")
+    split = decoded.select("export_id", "line_no", "raw", parts.alias("parts")).select("*", F.posexplode("parts").alias("part", "text"))
+    lines = materialize(split.select("export_id", "line_no", "part", "text", ended.alias("ended")).withColumns({
+        "opens": quoted & F.col("text").rlike(rf"\A{_REST_OPENS}"),
+        "stays": ~quoted | F.col("text").rlike(rf'\A{_INSIDE}(?:\z|"[^,]*+,{_REST_OPENS})')}), "lines")
+    last = lines.agg(F.max("part")).first()[0]
+    number = F.col("line_no") * F.lit(last + 1).cast("long") + F.col("part") if last else F.col("line_no")
+    return lines.select("export_id", number.alias("line_no"), "text", "ended", "opens", "stays")
+
+
+def _state_before(keys: list[str], order: str, first: Column) -> Column:
+    """State (0 or 1) before each row, from the rows before it: ``sets`` gives a new state, or else ``flips`` changes it if 1."""
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.coalesce(F.sum("flips").over(before), F.lit(0))
+    # A state that was set counts as if set at the start, with the flips up to there undone.
+    return (F.coalesce(F.last(F.col("undone"), ignorenulls=True).over(before), first) + flipped) % 2
+
+
+def _undone(keys: list[str], order: str) -> Column:
+    flips = F.sum("flips").over(Window.partitionBy(*keys).orderBy(order))
+    return (F.col("sets") + flips) % 2
+
+
+def quote_changes(lines: DataFrame, block: int) -> DataFrame:
+    """The lines (export_id, line_no) after which quotes are open or closed unlike before: opening and closing in turn.
+
+    Every line maps the state before it to one after it, and such maps can be
+    put together in any grouping. So lines are scanned in blocks of line
+    numbers, and then the blocks of each file.
+    """
+    constant = F.col("opens") == F.col("stays")
+    acting = lines.where(F.col("opens") | ~F.col("stays")).select(
+        "export_id", "line_no", F.floor(F.col("line_no") / F.lit(block)).alias("blk"),
+        F.when(constant, F.col("opens").cast("int")).alias("sets"), F.when(constant, 0).otherwise(1).alias("flips"))
+    in_block = ["export_id", "blk"]
+    marked = acting.withColumn("undone", _undone(in_block, "line_no"))
+    ends = marked.groupBy(*in_block).agg(F.max_by("undone", F.when(F.col("undone").isNotNull(), F.col("line_no"))).alias("last"),
+                                         (F.sum("flips") % 2).alias("odd"))
+    blocks = (ends.select(*in_block, ((F.col("last") + F.col("odd")) % 2).alias("sets"), F.when(F.col("last").isNull(), F.col("odd")).otherwise(0).alias("flips"))
+              .withColumn("undone", _undone(["export_id"], "blk")).select(*in_block, _state_before(["export_id"], "blk", F.lit(0)).alias("entry")))
+    state = marked.join(blocks, in_block).withColumn("state", _state_before(in_block, "line_no", F.col("entry")))
+    after = F.coalesce(F.col("sets"), (F.col("state") + F.col("flips")) % 2)
+    return state.where(F.col("state") != after).select("export_id", "line_no")
 
 
 # Lines per block when ranking lines inside a file: a window never holds more
@@ -79,73 +138,55 @@ def rank_within_file(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
 def assemble_records(decoded: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Group decoded lines into CSV records that may span lines.
 
-    A line break lies inside quotes when an odd number of quote characters
-    precedes it in the file. Only lines with an odd quote count change that
-    state, so only they are ranked within their file (a small set, ranked in
-    blocks of line numbers); consecutive odd lines pair into spans (opening line, closing line), and the lines of each
-    span are joined, keeping their line breaks as written. A span left open
-    runs to the end of its file. Every other line is a record on its own and
-    passes through without a shuffle.
+    A record whose quotes are open at the end of a line goes on with the next
+    one; the break stays in its field as LF. Lines that open and close such
+    records are few: they are ranked within their file and paired into spans,
+    and the lines of each span are joined. A span left open runs to the end of
+    its file. Every other line is a record on its own and passes through
+    without a shuffle.
 
     Returns (export_id, line_no, record, blank) where line_no is the record's
     first line and ``blank`` marks an empty line outside quotes.
     """
-    odd = (decoded.filter((_quote_count(F.col("raw")) % 2) == 1)
-           .select("export_id", "line_no"))
-    ranked = rank_within_file(odd, block)
+    lines = quoted_lines(decoded)
+    ranked = rank_within_file(quote_changes(lines, block), block)
     spans = ranked.filter(F.col("__k") % 2 == 1)
     open_spans = spans.filter(F.col("__next").isNull()).select("export_id").distinct()
-    last_line = (decoded.join(open_spans, "export_id", "left_semi")
+    last_line = (lines.join(open_spans, "export_id", "left_semi")
                  .groupBy("export_id").agg(F.max("line_no").alias("__last")))
     spans = (spans.join(last_line, "export_id", "left")
              .select("export_id", F.col("line_no").alias("__start"),
-                     F.coalesce(F.col("__next"), F.col("__last")).alias("__end")))
-    members = spans.select("export_id", "__start",
+                     F.coalesce(F.col("__next"), F.col("__last")).alias("__end"), F.col("__next").isNull().alias("__open")))
+    members = spans.select("export_id", "__start", "__end", "__open",
                            F.explode(F.sequence("__start", "__end")).alias("line_no"))
-    tagged = join_checked(decoded, members, ["export_id", "line_no"], "left")
+    tagged = join_checked(lines, members, ["export_id", "line_no"], "left")
     single = (tagged.filter(F.col("__start").isNull())
               .select("export_id", "line_no", F.col("text").alias("record")))
     multi = (tagged.filter(F.col("__start").isNotNull())
+             # A break belongs to the record unless it ends it: all but the last one, or that too if quotes are still open.
+             .withColumn("text", F.when(F.col("ended") & (F.col("__open") | (F.col("line_no") < F.col("__end"))), F.concat("text", F.lit("\n")))
+                         .otherwise(F.col("text")))
              .groupBy("export_id", "__start")
-             .agg(F.array_sort(F.collect_list(F.struct("line_no", "raw", "text"))).alias("__parts"))
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("__parts"))
              .select("export_id", F.col("__start").alias("line_no"),
-                     F.concat(F.array_join(F.transform(F.slice("__parts", 1, F.size("__parts") - 1),
-                                                       lambda p: p["raw"]), ""),
-                              F.element_at("__parts", -1)["text"]).alias("record")))
+                     F.array_join(F.transform("__parts", lambda p: p["text"]), "").alias("record")))
     return single.unionByName(multi).withColumn("blank", F.col("record") == F.lit(""))
 
 
-def count_fields(record: Column) -> Column:
-    """Number of comma-separated fields of a CSV record: one more than the
-    commas left once quoted sections are removed (a linear-time regex)."""
-    bare = F.regexp_replace(record, '"[^"]*"', "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+def split_fields(record: Column | str) -> Column:
+    """All fields of a CSV record as an array of text: outer quotes gone, doubled ones single."""
+    quoted = rf'\A"({_INSIDE})"?+([\s\S]*)\z'
 
+    def plain(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2))).otherwise(field)
 
-def parse_fields(record: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV record as an array of text.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',("{_INSIDE}"?+[^,]*+|[^,]*+)'), 1)
+    return F.transform(fields, plain)
 
-    Spark's CSV parser does the work: double quotes, doubled quotes inside
-    them and line breaks inside them. A field present but empty is empty
-    text; a field past the end of a short record is NULL.
-    """
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(record, schema, {"escape": '"'})
-    # Every element reads the same parsed struct unconditionally, so Spark
-    # parses the record once; slicing to the field count drops the padding.
-    padded = F.array(*[F.coalesce(parsed[f"c{i}"], F.lit("")) for i in range(width)])
-    return F.slice(padded, 1, F.least(count_fields(record), F.lit(width)))
-
-
-def first_field(record: Column) -> Column:
-    """The first field of a CSV record, unquoted."""
-    return F.from_csv(record, "c0 string", {"escape": '"'})["c0"]
-
-
-def file_headers(decoded: DataFrame) -> DataFrame:
-    """Each file's header line: its first line that is not blank, as
-    (export_id, header_line, header_text). One partial aggregation."""
-    firsts = (decoded.filter(F.col("text") != "").groupBy("export_id")
-              .agg(F.min_by(F.struct("line_no", "text"), F.col("line_no")).alias("__h")))
-    return firsts.select("export_id", F.col("__h.line_no").alias("header_line"),
-                         F.col("__h.text").alias("header_text"))
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """Each file's header, its first record that is not blank: (export_id, header_line, header)."""
+    firsts = (records.filter(~F.col("blank")).groupBy("export_id")
+              .agg(F.min_by(F.struct("line_no", "record"), F.col("line_no")).alias("__h")))
+    return firsts.select("export_id", F.col("__h.line_no").alias("header_line"), split_fields(F.col("__h.record")).alias("header"))

@@ -45,7 +45,7 @@ def test_header_scan_spans_lines_and_binds_by_name(spark):
     assert len(rows) == 6
     assert rows[0]["Nombre_Cliente"] == 'A "B" C'
     assert rows[2]["Nombre_Aseguradora"] == "A" and rows[2]["Numero_Poliza"] is None
-    assert rows[4]["Nombre_Cliente"] == "LINE ONE\r\nLINE TWO"
+    assert rows[4]["Nombre_Cliente"] == "LINE ONE\nLINE TWO"
     assert rows[5]["ID_Ingreso"] == " 6 " and rows[5]["Metodo_Pago"] == ""
 
 
@@ -90,7 +90,7 @@ def test_multi_line_records_spanning_blocks(spark):
     text = "\n".join([HEADER, '1,"A', 'B",x', "2,C,y", '3,"D', "", 'E', 'F",z', '4,"open']) + "\n"
     decoded = exports.decode_lines(export_lines(spark, text))
     recs = {r["line_no"]: r["record"] for r in exports.assemble_records(decoded, block=2).collect()}
-    assert recs[2] == '1,"A\r\nB",x'
+    assert recs[2] == '1,"A\nB",x'
     assert recs[4] == "2,C,y"
-    assert recs[5] == '3,"D\r\n\r\nE\r\nF",z'
-    assert recs[9] == '4,"open'
+    assert recs[5] == '3,"D\n\nE\nF",z'
+    assert recs[9] == '4,"open\n'
