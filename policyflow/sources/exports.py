@@ -19,8 +19,12 @@ LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
 
 
-def _strip_line_end(text: Column) -> Column:
-    return F.regexp_replace(text, "\r?\n$", "")
+def _strip_line_end(text: Column, ends: tuple[str, ...] = ("\r\n", "\n")) -> Column:
+    """Text without the first of ``ends`` that it ends with; cheaper than a search by pattern."""
+    size = F.lit(0)
+    for end in reversed(ends):
+        size = F.when(text.endswith(end), len(end)).otherwise(size)
+    return F.left(text, F.length(text) - size)
 
 
 def decode_lines(lines: DataFrame, exports: DataFrame | None = None,
@@ -58,10 +62,11 @@ def quoted_lines(decoded: DataFrame) -> DataFrame:
     them, ``stays`` after one that begins inside. CRLF, LF and a lone CR each
     end a line hold lone CRs, lines are numbered anew in order.
     """
-    body = F.regexp_replace("raw", r"(\r\n|\r|\n)\z", "")
+    raw = F.col("raw")
+    body = _strip_line_end(raw, ("\r\n", "\n", "\r"))
     parts = F.when(body.contains("\r"), F.split(body, r"\r\n|\r|\n")).otherwise(F.array(body))
     quoted = F.col("text").contains('"')
-    ended = (F.col("part") + 1 < F.size("parts")) | F.col("raw").rlike(r"[\r\n]\z")
+    ended = (F.col("part") + 1 < F.size("parts")) | raw.endswith("\n") | raw.endswith("\r")
     split = decoded.select("export_id", "line_no", "raw", parts.alias("parts")).select("*", F.posexplode("parts").alias("part", "text"))
     lines = materialize(split.select("export_id", "line_no", "part", "text", ended.alias("ended")).withColumns({
         "opens": quoted & F.col("text").rlike(rf"\A{_REST_OPENS}"),
@@ -149,7 +154,7 @@ def assemble_records(decoded: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     first line and ``blank`` marks an empty line outside quotes.
     """
     lines = quoted_lines(decoded)
-    ranked = rank_within_file(quote_changes(lines, block), block)
+    ranked = rank_within_file(materialize(quote_changes(lines, block), "quotes"), block)
     spans = ranked.filter(F.col("__k") % 2 == 1)
     open_spans = spans.filter(F.col("__next").isNull()).select("export_id").distinct()
     last_line = (lines.join(open_spans, "export_id", "left_semi")
