@@ -17,6 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from policyflow.session import materialize
+
 #: Aimed number of rows in a block.
 BLOCK_ROWS = 10_000
 
@@ -43,28 +45,33 @@ def interleave_into_shards(rows: DataFrame, source: str, shards: int, seed: int
     ``source`` (NULL is one), to within at most as many rows as there are sources. The order is
     fixed by the seed and the rows' values; equal rows are interchangeable.
     Columns may have any names, also those added here, which are replaced.
-    Whole rows travel twice: to their place in their source, and from there to
-    their place among all rows. Blocks are counted from their hashes alone.
+    Places are found from two hashes of each row. Whole rows travel once, to
+    meet their places; rows that are equal in all columns share a key, and one
+    of them stands for all.
     """
     total = rows.count()
     blocks = max(1, -(-total // BLOCK_ROWS))
-    kept = [x for x in rows.columns if x not in ("shard", "slot")]
-    values = [F.col(f"`{x}`") for x in kept]
-    # Two hashes of a row give an order that is the same in every run; only equal rows tie.
-    packed = rows.select(F.struct(*values).alias("row"), F.col(f"`{source}`").alias("source"),
-                         F.xxhash64(F.lit(seed), *values).alias("mixed"), F.xxhash64(F.lit("tie"), *values).alias("tie"))
-    shuffled = packed.withColumn("block", F.pmod(F.shiftright("mixed", 20), F.lit(blocks)))
+    values = [F.col(f"`{x}`") for x in rows.columns if x not in ("shard", "slot")]
+    # A hash passes over NULLs, so where they stand is hashed too.
+    mixed, tie = (F.xxhash64(F.lit(x), *(value.isNull() for value in values), *values) for x in (f"order {seed}", f"tie {seed}"))
+    keyed = rows.select(F.col(f"`{source}`").alias("source"), mixed.alias("mixed"), tie.alias("tie"))
+    shuffled = keyed.withColumn("block", F.pmod(F.shiftright("mixed", 20), F.lit(blocks)))
     ranked = _numbered(shuffled, ["source"], "block", ["mixed", "tie"], "rank")
-    sizes = packed.groupBy("source").agg(F.count("*").alias("size")).withColumnRenamed("source", "_source")
+    sizes = keyed.groupBy("source").agg(F.count("*").alias("size")).withColumnRenamed("source", "_source")
     ranked = ranked.join(sizes, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "block")
     # Fractional rank times the number of blocks: its whole part is the row's block in the overall order.
     place = (F.col("rank") + 0.5) / F.col("size") * blocks
-    ordered = ranked.select("row", "source", "mixed", "tie", place.alias("place"), F.floor(place).alias("block"))
+    ordered = materialize(ranked.select("source", "mixed", "tie", place.alias("place"), F.floor(place).alias("block")), "ranks")
     numbered = _numbered(ordered, [], "block", ["place", "source", "mixed", "tie"], "position")
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (numbered.withColumn("shard", shard).withColumn("slot", F.col("position") - first)
-            .select("row.*", F.col("shard").cast("int").alias("shard"), "slot"))
+    places = materialize(numbered.withColumn("shard", shard).select(
+        "mixed", "tie", F.col("shard").cast("int").alias("shard"), (F.col("position") - first).alias("slot")), "places")
+    counted = places.groupBy("mixed", "tie").agg(F.count("*").alias("copies"), F.first(F.struct("shard", "slot")).alias("place"))
+    met = rows.select(F.struct(*values).alias("row"), mixed.alias("mixed"), tie.alias("tie")).join(counted, ["mixed", "tie"])
+    repeated = met.where("copies > 1").groupBy("mixed", "tie").agg(F.first("row").alias("row")).join(places, ["mixed", "tie"])
+    return (met.where("copies = 1").select("row.*", "place.*")
+            .unionAll(repeated.select("row.*", "shard", "slot")))
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
