@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyflow.functions import parse_id, round_amount, zero_to_null
 from policyflow.functions.events import decode_event, decoded_fields, normalize_event, parsed_once
-from policyflow.operators import cleaning, estimates, graph, quality, reports, restatements, timing, versions
+from policyflow.operators import asof, cleaning, estimates, graph, intervals, quality, reports, restatements, spellings, timing, versions
 from policyflow.operators.percentiles import exact_percentile
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
@@ -21,7 +22,7 @@ from policyflow.session import fresh_work_dir, materialize
 from policyflow.sources import csv_scans, sinks, tables
 from policyflow.sources.topic import TopicConfig, write_segments
 from policyflow.streaming import jobs as streams
-from policyflow.streaming.decode import without_event
+from policyflow.streaming.decode import decode_records, without_event
 
 
 def _basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +272,24 @@ def restated_months_by_export(spark: SparkSession, tables_dir: str) -> DataFrame
     return restatements.restated_months(_export_versions(spark, tables_dir))
 
 
+def archived_event_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each archived event beside the export version of its entry that was valid when it arrived.
+
+    ``Estado`` is igual when both amounts are equal, distinto when not, and
+    sin_version when no export had brought the entry yet.
+    """
+    archive = decode_records(tables.policy_archive_messages(spark, tables_dir))
+    messages = archive.select(parse_id(F.col("ID_Ingreso")).alias("id"), F.col("llegada").alias("at"), "partition", "offset",
+                              zero_to_null(round_amount(F.col("Monto_Poliza"))).alias("Monto_Evento"))
+    exported = _export_versions(spark, tables_dir).select(
+        F.col("ID_Ingreso").alias("id"), F.col("exported_at").alias("at"), F.struct("export_id", "line_no").alias("place"),
+        F.struct("export_id", F.col("Monto_Poliza").alias("Monto_Vigente")).alias("version"))
+    found = asof.valid_versions(messages, exported).select("partition", "offset", F.col("id").alias("ID_Ingreso"), "Monto_Evento", "valid", "valid.*")
+    state = (F.when(F.col("valid").isNull(), "sin_version").when(F.col("Monto_Evento").eqNullSafe(F.col("Monto_Vigente")), "igual")
+             .otherwise("distinto"))
+    return found.withColumn("Estado", state).drop("valid")
+
+
 # ----- data quality over policy_income --------------------------------------------------------
 
 def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,6 +329,16 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined
 
 
+def standardize_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All policy rows with one agreed spelling per insurer, advisor and client."""
+    return spellings.standardize_names(tables.policy_income(spark, tables_dir).select(*SOURCE_COLUMNS))
+
+
+def client_overlapping_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policies of one client and product line whose periods overlap: clients insured twice."""
+    return intervals.overlapping_policies(_advanced(spark, tables_dir))
+
+
 # ----- jobs -----------------------------------------------------------------------------------
 
 def basic_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:

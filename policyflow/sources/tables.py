@@ -32,3 +32,8 @@ def policy_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the policy event topic, as Spark's Kafka source returns them."""
     return read_table(spark, tables_dir, POLICY_MESSAGES)
+
+
+def policy_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older records of the event topic."""
+    return read_table(spark, tables_dir, "policy_archive_messages")
