@@ -492,6 +492,14 @@ def _amount_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_percentile(_advanced(spark, tables_dir).where(finite), "Nombre_Aseguradora", "Monto_Poliza", 99, "Limite")
 
 
+def stream_advisor_sessions(spark: SparkSession, tables_dir: str, pausa_minutos: int = 30, espera_horas: int = 24) -> DataFrame:
+    """Working sessions of each sales advisor over the whole topic, late events included."""
+    work = fresh_work_dir(spark, "stream-sessions")
+    topic = _stage_topic(spark, tables_dir, work)
+    streams.run_advisor_sessions(spark, topic, f"{work}/out", f"{work}/checkpoint", pausa_minutos, espera_horas)
+    return streams.read_advisor_sessions(spark, f"{work}/out", pausa_minutos)
+
+
 def exports_to_topic_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every export record, read the topic back as a stream and total its events per report and group."""
     work = fresh_work_dir(spark, "exports-to-topic")
