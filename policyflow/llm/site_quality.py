@@ -26,8 +26,6 @@ from policyflow.session import materialize
 
 #: The classifier is fitted to at most so many labelled documents, drawn by a hash of their ids.
 LABELLED_DOCUMENTS = 20_000
-#: At most so many words mark toxic documents; those with the strongest evidence count.
-TOXIC_WORDS = 10_000
 #: Least probability of being good for a document to stay.
 LEAST_QUALITY = 0.5
 
@@ -113,13 +111,14 @@ def fit_logistic(features: np.ndarray, good: np.ndarray, penalty: float = 1e-2,
     return TextClassifier(float(weights[0]), tuple(map(float, weights[1:])))
 
 
-def find_toxic_words(labelled: DataFrame, most: int = TOXIC_WORDS) -> dict[str, float]:
+def find_toxic_words(labelled: DataFrame) -> dict[str, float]:
     """Words that stand in toxic documents more often than chance has it, with their log-likelihood ratios.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1). Near copies agree on three
     MinHash values of their words and are counted once, or else every rare
     word of a toxic text with many copies would look toxic. A word counts when
-    chance would give less than one such word in the whole vocabulary.
+    chance would give less than one such word in the whole vocabulary; each
+    stands in several texts, so the sample of labelled texts bounds their number.
     """
 
     letters = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
@@ -136,8 +135,7 @@ def find_toxic_words(labelled: DataFrame, most: int = TOXIC_WORDS) -> dict[str,
     surprise = F.col("toxic") * F.log(share / overall) + F.when(clean > 0, clean * F.log((1 - share) / (1 - overall))).otherwise(0.0)
     ratio = F.log((F.col("toxic") + 0.5) / (seen["toxic"] + 1)) - F.log((clean + 0.5) / (seen["all"] - seen["toxic"] + 1))
     marked = counts.where((F.col("toxic") > clean) & (surprise > math.log(max(counts.count(), 1)) + 1))
-    return {row["word"]: row["ratio"] for row in marked.select("word", ratio.alias("ratio"), surprise.alias("surprise"))
-            .orderBy(F.desc("surprise"), "word").limit(most).collect()}
+    return {row["word"]: row["ratio"] for row in marked.select("word", ratio.alias("ratio")).orderBy("word").collect()}
 
 
 def train_classifier(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> TextClassifier:
