@@ -23,28 +23,11 @@ SOURCE_COLUMNS = [
 ]
 
 AMOUNT_COLUMNS = ["Valor_Prima_Neta", "Valor_Gastos", "Monto_Poliza"]
-DATE_COLUMNS = ["Fecha_Registro", "Fecha_Expedicion_Poliza"]
-EVENT_TEXT_COLUMNS = [c for c in SOURCE_COLUMNS if c not in AMOUNT_COLUMNS]
 EVENT_COLUMNS = ["timestamp"] + SOURCE_COLUMNS
 
 # Every source field as text: the shape of policy_income and of a header scan.
 RAW_POLICY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
 
-# The typed shape of a positional CSV scan.
-TYPED_POLICY_SCHEMA = T.StructType([
-    T.StructField("ID_Ingreso", T.IntegerType(), True),
-    T.StructField("Fecha_Registro", T.StringType(), True),
-    T.StructField("Nombre_Aseguradora", T.StringType(), True),
-    T.StructField("Numero_Poliza", T.StringType(), True),
-    T.StructField("Fecha_Expedicion_Poliza", T.StringType(), True),
-    T.StructField("Nombre_Asesor_Comercial", T.StringType(), True),
-    T.StructField("Nombre_Cliente", T.StringType(), True),
-    T.StructField("Valor_Prima_Neta", T.DoubleType(), True),
-    T.StructField("Valor_Gastos", T.DoubleType(), True),
-    T.StructField("Monto_Poliza", T.DoubleType(), True),
-    T.StructField("Metodo_Pago", T.StringType(), True),
-])
-
 # One message of the event topic: the publish time, then the eleven fields,
 # with the id as text and the three amounts as numbers.
 EVENT_SCHEMA = T.StructType(

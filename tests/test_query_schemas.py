@@ -105,6 +105,17 @@ SCHEMAS = {
     "stream_cumulative_payment_counts": "Metodo_Pago:string, count:bigint",
     "stream_cumulative_insurer_amounts": ("Nombre_Aseguradora:string, Cantidad_Polizas:bigint, "
                                           "Monto_Total:double, Promedio_Monto:double"),
+    "stream_batch_sql": "batch_id:bigint, Nombre_Aseguradora:string, Metodo_Pago:string, Cantidad:bigint, Monto_Total:double",
+    "stream_amount_alerts": "partition:int, offset:bigint, Nombre_Aseguradora:string, Monto_Poliza:double, Limite:double",
+    "stream_advisor_sessions": "Nombre_Asesor_Comercial:string, Inicio:timestamp, Fin:timestamp, Mensajes:bigint, Monto_Total:double",
+    "exports_to_topic_reports_job": "report:string, grupo:string, Cantidad:bigint, Monto_Total:double",
+    "restated_months_by_export": ("export_id:bigint, Anio:int, Mes:int, Polizas_Antes:bigint, Polizas_Despues:bigint, "
+                                  "Monto_Antes:double, Monto_Despues:double"),
+    "archived_event_versions": ("partition:int, offset:bigint, ID_Ingreso:int, Monto_Evento:double, export_id:bigint, "
+                                "Monto_Vigente:double, Estado:string"),
+    "standardize_names_job": SOURCE_TEXT,
+    "client_overlapping_policies": ("Nombre_Cliente:string, Numero_Poliza:string, Producto:string, Desde:date, Hasta:date, "
+                                    "Coincidentes:bigint"),
     "late_messages": ("partition:int, offset:bigint, hora_evento:timestamp, timestamp:timestamp, "
                       "Retraso_Segundos:double"),
     "message_delay_by_hour": ("Hora:timestamp, Mensajes:bigint, Malformados:bigint, Con_Hora:bigint, "
