@@ -324,6 +324,22 @@ def client_policy_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def client_cohort_retention(df: DataFrame) -> DataFrame:
+    """Clients by the year of their first entry (``Cohorte``) and the years since, with the share still active.
+
+    Rows without a client or a registration date are left out. A client has at
+    most one row per year before any window, however many entries it has.
+    """
+    known = df.filter(F.col("Nombre_Cliente").isNotNull() & F.col("Fecha_Registro").isNotNull())
+    active = known.groupBy("Nombre_Cliente", F.year("Fecha_Registro").alias("Anio")).agg(total().alias("monto"))
+    first = F.min("Anio").over(Window.partitionBy("Nombre_Cliente"))
+    by_year = (active.withColumn("Cohorte", first).groupBy("Cohorte", (F.col("Anio") - F.col("Cohorte")).alias("Anios_Despues"))
+               .agg(F.count("*").alias("Clientes"), total("monto").alias("Monto_Total")))
+    # Every client is active in its first year, where the cohort is therefore largest.
+    everyone = F.max("Clientes").over(Window.partitionBy("Cohorte"))
+    return by_year.select("Cohorte", "Anios_Despues", "Clientes", (F.col("Clientes") / everyone).alias("Retencion"), "Monto_Total")
+
+
 def policy_installments(df: DataFrame) -> DataFrame:
     return (df.filter(F.col("Numero_Poliza").isNotNull()).groupBy("Numero_Poliza").agg(
         F.count(F.lit(1)).alias("Ingresos"),
@@ -553,6 +569,15 @@ SELECT Nombre_Cliente, count(DISTINCT Numero_Poliza) AS Polizas, count(*) AS Ing
        sum(Monto_Poliza) AS Monto_Total
 FROM clean GROUP BY 1"""
 
+CLIENT_COHORT_RETENTION_SQL = _ADV + """,
+entries AS (SELECT Nombre_Cliente, year(Fecha_Registro) AS anio, Monto_Poliza,
+                   min(year(Fecha_Registro)) OVER (PARTITION BY Nombre_Cliente) AS cohorte
+            FROM clean WHERE Nombre_Cliente IS NOT NULL AND Fecha_Registro IS NOT NULL),
+sizes AS (SELECT cohorte, count(DISTINCT Nombre_Cliente) AS todos FROM entries GROUP BY 1)
+SELECT cohorte AS Cohorte, anio - cohorte AS Anios_Despues, count(DISTINCT Nombre_Cliente) AS Clientes,
+       count(DISTINCT Nombre_Cliente) / any_value(todos) AS Retencion, sum(Monto_Poliza) AS Monto_Total
+FROM entries JOIN sizes USING (cohorte) GROUP BY 1, 2"""
+
 POLICY_INSTALLMENTS_SQL = _ADV + """
 SELECT Numero_Poliza, count(*) AS Ingresos, min(Fecha_Registro) AS Primera_Fecha,
        max(Fecha_Registro) AS Ultima_Fecha, sum(Monto_Poliza) AS Monto_Total,

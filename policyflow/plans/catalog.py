@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policyflow.functions import parse_id, round_amount, zero_to_null
 from policyflow.functions.events import decode_event, decoded_fields, normalize_event, parsed_once
-from policyflow.operators import asof, cleaning, estimates, graph, intervals, quality, reports, restatements, spellings, timing, versions
+from policyflow.operators import asof, cleaning, estimates, graph, intervals, live_totals, quality, reports, restatements, spellings, timing, versions
 from policyflow.operators.percentiles import exact_percentile
 from policyflow.plans import batch_jobs
 from policyflow.schemas import SOURCE_COLUMNS
@@ -185,6 +185,11 @@ def client_policy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.client_policy_counts(_advanced(spark, tables_dir))
 
 
+def client_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year in which clients first appear: how many are active in each later year, and their amount."""
+    return reports.client_cohort_retention(_advanced(spark, tables_dir))
+
+
 def policy_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per policy number: entries, first and last registration, total amount, client spellings."""
     return reports.policy_installments(_advanced(spark, tables_dir))
@@ -509,6 +514,16 @@ def exports_to_topic_reports_job(spark: SparkSession, tables_dir: str) -> DataFr
     return streams.read_cumulative_reports(spark, f"{work}/out")
 
 
+def history_and_live_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per insurer of the cleaned history, kept current by the topic's events of entries it does not hold."""
+    work = fresh_work_dir(spark, "history-and-live")
+    topic = _stage_topic(spark, tables_dir, work)
+    history = _advanced(spark, tables_dir)
+    known = materialize(history.select("ID_Ingreso").where("ID_Ingreso IS NOT NULL").distinct(), "known-entries")
+    streams.run_live_totals(spark, topic, known, f"{work}/vivas", f"{work}/checkpoint")
+    return live_totals.current_totals(live_totals.month_parts(history), streams.read_live_totals(spark, f"{work}/vivas"))
+
+
 # ----- message timing -------------------------------------------------------------------------
 
 def late_messages(spark: SparkSession, tables_dir: str, umbral_minutos: float = 60) -> DataFrame:

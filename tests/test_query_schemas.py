@@ -66,6 +66,7 @@ SCHEMAS = {
     "premium_expense_by_insurer": ("Nombre_Aseguradora:string, Prima_Total:double, Gastos_Total:double, "
                                    "Proporcion_Gastos:double"),
     "client_policy_counts": "Nombre_Cliente:string, Polizas:bigint, Ingresos:bigint, Monto_Total:double",
+    "client_cohort_retention": "Cohorte:int, Anios_Despues:int, Clientes:bigint, Retencion:double, Monto_Total:double",
     "policy_installments": ("Numero_Poliza:string, Ingresos:bigint, Primera_Fecha:date, Ultima_Fecha:date, "
                             "Monto_Total:double, Clientes:bigint"),
     "policy_number_conflicts": ("Numero_Poliza:string, Aseguradoras:array<string>, Clientes:array<string>, "
@@ -109,6 +110,8 @@ SCHEMAS = {
     "stream_amount_alerts": "partition:int, offset:bigint, Nombre_Aseguradora:string, Monto_Poliza:double, Limite:double",
     "stream_advisor_sessions": "Nombre_Asesor_Comercial:string, Inicio:timestamp, Fin:timestamp, Mensajes:bigint, Monto_Total:double",
     "exports_to_topic_reports_job": "report:string, grupo:string, Cantidad:bigint, Monto_Total:double",
+    "history_and_live_totals_job": ("Nombre_Aseguradora:string, Anio:int, Mes:int, Polizas_Historia:bigint, Polizas_Vivas:bigint, "
+                                    "Monto_Total:double"),
     "restated_months_by_export": ("export_id:bigint, Anio:int, Mes:int, Polizas_Antes:bigint, Polizas_Despues:bigint, "
                                   "Monto_Antes:double, Monto_Despues:double"),
     "archived_event_versions": ("partition:int, offset:bigint, ID_Ingreso:int, Monto_Evento:double, export_id:bigint, "

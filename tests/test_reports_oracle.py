@@ -33,6 +33,7 @@ CASES = {
     "issue_lag_by_insurer": (catalog.issue_lag_by_insurer, reports.ISSUE_LAG_BY_INSURER_SQL, False),
     "premium_expense_by_insurer": (catalog.premium_expense_by_insurer, reports.PREMIUM_EXPENSE_BY_INSURER_SQL, False),
     "client_policy_counts": (catalog.client_policy_counts, reports.CLIENT_POLICY_COUNTS_SQL, False),
+    "client_cohort_retention": (catalog.client_cohort_retention, reports.CLIENT_COHORT_RETENTION_SQL, False),
     "policy_installments": (catalog.policy_installments, reports.POLICY_INSTALLMENTS_SQL, False),
     "policy_number_conflicts": (catalog.policy_number_conflicts, reports.POLICY_NUMBER_CONFLICTS_SQL, False),
     "insurer_amount_share": (catalog.insurer_amount_share, reports.INSURER_AMOUNT_SHARE_SQL, False),
