@@ -190,14 +190,19 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = least
 
 
-def _block_pairs(rows: DataFrame, blocks: Column, of: Column) -> DataFrame:
-    """Deal rows into blocks by a hash and copy each to every pair of blocks that it takes part in.
+def _numbers(count: Column) -> Column:
+    """The numbers from 0 to ``count`` - 1; none for NULL or 0."""
+    return F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
 
-    Adds ``low`` and ``high``, the pair, and ``own``, the row's block.
+
+def _block_pairs(rows: DataFrame, own: Column, meets: Column) -> DataFrame:
+    """Copy each row to every pair of blocks that it takes part in.
+
+    ``own`` is the row's block and ``meets`` the blocks that it is compared
+    with, its own among them. Adds ``own``, and the pair as ``low`` and ``high``.
     """
-    dealt = rows.withColumns({"_blocks": blocks, "own": F.pmod(F.xxhash64(of), blocks)})
-    other = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-    return other.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_blocks", "_other")
+    other = rows.withColumns({"own": own, "_other": F.explode(meets)})
+    return other.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_other")
 
 
 def _grouped(rows: DataFrame, columns: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -240,7 +245,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": key, "other": key[root]})[root != np.arange(len(root))]
 
     blocks = F.ceil(F.col("count") / BUCKET)
-    dealt = _block_pairs(small.join(texts, "key"), blocks, F.col("key")).select("node", "low", "high", "key", "sketch")
+    dealt = _block_pairs(small.join(texts, "key"), F.pmod(F.xxhash64("key"), blocks), _numbers(blocks)).select("node", "low", "high", "key", "sketch")
     return _grouped(dealt, ["node", "low", "high"], compare, "key string, other string").distinct()
 
 
@@ -272,6 +277,38 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.int32) + pairs.reshape(n, n)
 
 
+def dealt_by_size(members: DataFrame) -> DataFrame:
+    """Members of each group in pairs of blocks, such that every two that can be similar meet in just one pair.
+
+    The larger of two similar sets has at most 1 / ``SIMILARITY`` times as many
+    shingles. A group of several blocks is cut into classes of sizes that grow
+    by a little more than that, and only blocks of the same class or of
+    neighbouring ones meet.
+    """
+    shingles = F.length("shingles") / 8
+    step = math.log(1 / SIMILARITY) + 1e-9
+    classed = members.withColumn("size_class", F.floor(F.log(shingles) / step))
+
+    def blocks(texts: Column, total: Column) -> Column:
+        return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(total / BLOCK_SHINGLES))
+
+    by_class = classed.groupBy("component", "size_class").agg(F.count("*").alias("texts"), F.sum(shingles).alias("total"))
+    sizes = by_class.groupBy("component").agg(
+        blocks(F.sum("texts"), F.sum("total")).alias("needed"),
+        F.map_from_entries(F.collect_list(F.struct("size_class", blocks(F.col("texts"), F.col("total"))))).alias("blocks"))
+    group = classed.join(sizes, "component")
+
+    def block(size_class: Column, number: Column) -> Column:
+        return size_class * (1 << 32) + number
+
+    at, single = F.col("size_class"), F.col("needed") == 1
+    own = block(at, F.pmod(F.xxhash64("key"), F.try_element_at("blocks", at)))
+    near = F.transform(F.array(at - 1, at, at + 1), lambda c: F.transform(_numbers(F.try_element_at("blocks", c)), lambda i: block(c, i)))
+    zero = F.lit(0).cast("long")
+    dealt = _block_pairs(group, F.when(single, zero).otherwise(own), F.when(single, F.array(zero)).otherwise(F.flatten(near)))
+    return dealt.select("component", "low", "high", "own", "key", "shingles")
+
+
 def exact_links(members: DataFrame) -> DataFrame:
     """Compare the texts of each group exactly: ``key``, ``n_links`` and ``other``, one row per text and block pair.
 
@@ -292,11 +329,7 @@ def exact_links(members: DataFrame) -> DataFrame:
             similar &= own[:, None] != own[None]
         return pd.DataFrame({"key": key, "n_links": similar.sum(axis=1), "other": key[root]})
 
-    sizes = members.groupBy("component").agg(F.count("*").alias("texts"), F.sum(F.length("shingles") / 8).alias("total"))
-    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES))
-    dealt = _block_pairs(members.join(sizes, "component"), blocks, F.col("key"))
-    return _grouped(dealt.select("component", "low", "high", "own", "key", "shingles"), ["component", "low", "high"], compare,
-                    "key string, n_links long, other string")
+    return _grouped(dealt_by_size(members), ["component", "low", "high"], compare, "key string, n_links long, other string")
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from policyflow.llm import decontaminate, jaccard_join
 
@@ -51,6 +52,21 @@ def test_links_of_pairs_just_above_the_similarity(spark, monkeypatch):
     assert len(found) == 2 * expected and {r["n_links"] for r in found} == {1}
 
 
+def test_only_sets_of_similar_size_meet(spark, monkeypatch):
+    """A chain of 150 sets, each a beginning of the next: no link of brute force is lost, and most blocks never meet."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 5)
+    sizes = [*range(1, 40), *range(40, 1150, 10)]
+    rows = [("g", f"{n:04}", np.arange(n, dtype=np.uint64).tobytes()) for n in sizes] + [("h", "x", np.arange(4, dtype=np.uint64).tobytes()),
+                                                                                        ("h", "y", np.arange(5, dtype=np.uint64).tobytes())]
+    members = spark.createDataFrame(rows, "component string, key string, shingles binary")
+    found = {r["key"]: r["n"] for r in jaccard_join.exact_links(members).groupBy("key").agg(F.sum("n_links").alias("n")).collect()}
+    expected = {f"{n:04}": sum(m != n and min(m, n) >= 0.8 * max(m, n) for m in sizes) for n in sizes}
+    assert found == expected | {"x": 1, "y": 1}
+    dealt = jaccard_join.dealt_by_size(members).where("component = 'g'")
+    blocks = dealt.select("own").distinct().count()
+    assert dealt.select("low", "high").distinct().count() < blocks * (blocks + 1) / 2 / 3
+
+
 def test_copies_with_clashing_names_keep_one_row(spark):
     chance = random.Random(5)
     text = " ".join(_words(50, chance))
