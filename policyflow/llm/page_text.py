@@ -136,6 +136,9 @@ def text_features(text: str, share: float) -> tuple[str, ...]:
 #: Elements around article text in the training pages, as tag and class.
 ARTICLE_PLACES = ("article", "main", "article post", "div content", "div article body", "div post content", "div entry",
                   "section story", "div main text", "article entry", "div page content")
+#: Elements that comment systems and blog themes put around reader comments, as tag and class or id.
+COMMENT_PLACES = ("div disqus thread", "div respond", "section discussion", "div responses", "div feedback", "div reviews", "ol commentlist",
+                  "ul commentlist")
 #: Elements around page furniture in the training pages, as tag and class.
 FURNITURE_PLACES = (
     "nav", "div menu", "ul nav", "div navigation", "div breadcrumb", "div breadcrumbs", "header", "header site header",
@@ -144,10 +147,10 @@ FURNITURE_PLACES = (
     "div notice", "div cookie notice", "div cookie consent", "div alert", "div popup", "div modal", "form",
     "form search", "div newsletter", "div subscribe", "div login form", "section comments", "div comments",
     "div comment", "ol comment list", "div reader comments", "div replies", "div related", "div share", "div social",
-    "div pagination", "div tags")
+    "div pagination", "div tags", *COMMENT_PLACES)
 #: Furniture that also stands inside the article's own element.
 INSIDE = ("aside", "div ad", "div advert", "div notice", "form", "section comments", "div comments", "div related",
-          "div share", "nav", "footer", "div newsletter")
+          "div share", "nav", "footer", "div newsletter", *COMMENT_PLACES)
 
 
 def training_pages(count: int = 300, seed: int = 7) -> list[tuple[list[list[str]], list[int]]]:
