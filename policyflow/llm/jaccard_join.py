@@ -332,6 +332,17 @@ def exact_links(members: DataFrame) -> DataFrame:
     return _grouped(dealt_by_size(members), ["component", "low", "high"], compare, "key string, n_links long, other string")
 
 
+def text_sketches(keyed: DataFrame) -> DataFrame:
+    """Sketch of each distinct text of five words or more: ``key`` and ``sketch``, from rows with ``key`` and ``text``.
+
+    Short texts are left out after the grouping. Spark would test an earlier
+    condition on a sketch of its own, with a second Python worker for each task.
+    """
+    sketch = F.pandas_udf(sketches, "array<int>")
+    found = keyed.select("key", sketch("text").alias("sketch")).groupBy("key").agg(F.first("sketch").alias("sketch"))
+    return found.where("sketch is not null")
+
+
 def similar_texts(texts: DataFrame) -> DataFrame:
     """Texts with similar ones: ``key``, ``n_links`` (similar different texts) and ``class_key``.
 
@@ -339,10 +350,8 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     together by links; ``class_key`` is its least key. Texts without a similar
     one, and texts under five words, are not in the result.
     """
-    sketch = F.pandas_udf(sketches, "array<int>")
     keyed = texts.select(text_key(F.col("text")).alias("key"), "text")
-    sketched = materialize(keyed.select("key", sketch("text").alias("sketch")).where("sketch is not null")
-                           .groupBy("key").agg(F.first("sketch").alias("sketch")), "sketches")
+    sketched = materialize(text_sketches(keyed), "sketches")
     groups = materialize(connected_components(candidate_links(sketched)), "groups")
     # Every task first merges the copies it reads, so a text that fills many rows doesn't travel with each of them.
     found = keyed.groupBy("key").agg(F.first("text").alias("text")).join(groups, F.col("key") == F.col("node"))

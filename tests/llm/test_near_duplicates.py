@@ -33,6 +33,17 @@ def test_long_texts_are_hashed_in_pieces(monkeypatch):
     assert whole[1].tolist() == jaccard_join.shingle_sets(texts).tolist()
 
 
+def test_each_text_is_sketched_once(spark, tmp_path):
+    """One Python step per task; texts under five words and NULL have no sketch, and copies share one."""
+    texts = [("a", "one two three four five"), ("a", "one two three four five"), ("b", "too short"), ("c", None), ("d", "f g h i j k")]
+    spark.createDataFrame(texts, "key string, text string").write.parquet(f"{tmp_path}/texts")
+    found = jaccard_join.text_sketches(spark.read.parquet(f"{tmp_path}/texts"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["key"]: r["sketch"] for r in found.collect()} == {
+        key: x.tolist() for (key, _), x in zip(texts, jaccard_join.sketches(pd.Series([x for _, x in texts])), strict=True) if x is not None}
+    assert found.count() == 2
+
+
 def test_links_of_pairs_just_above_the_similarity(spark, monkeypatch):
     """300 texts, each with one close variant, in small blocks and buckets: the links equal those of brute force."""
     monkeypatch.setattr(jaccard_join, "BUCKET", 20)
